@@ -53,6 +53,8 @@ live_meta AS (
          COALESCE(column_key = 'PRI', false) AS is_primary_key,
          COALESCE(column_key = 'UNI', false) AS is_unique
   FROM live
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY table_name, column_name
+                             ORDER BY data_type DESC NULLS LAST, data_length DESC NULLS LAST, nullable DESC NULLS LAST, default_value DESC NULLS LAST, is_primary_key DESC NULLS LAST, is_unique DESC NULLS LAST) = 1
 )"""
 )
 _ATTRS = "data_type, data_length, nullable, default_value, is_primary_key, is_unique"
@@ -194,7 +196,7 @@ def run_metadata_history_replay(spark: SparkSession, tables_dir: str) -> DataFra
 
 METADATA_HISTORY_REPLAY_SQL = f"""
 WITH polls AS (
-  SELECT DISTINCT listed_at, table_name, column_name,
+  SELECT listed_at, table_name, column_name,
          regexp_extract(column_type, '^([a-z0-9_]+)', 1) AS data_type,
          COALESCE(TRY_CAST(character_maximum_length AS INTEGER),
                   TRY_CAST(NULLIF(regexp_extract(column_type, '^[a-z0-9_]+[(]([0-9]+)[)]$', 1), '') AS INTEGER))
@@ -204,6 +206,8 @@ WITH polls AS (
          COALESCE(column_key = 'PRI', false) AS is_primary_key,
          COALESCE(column_key = 'UNI', false) AS is_unique
   FROM column_listings WHERE table_schema = 'shop' AND table_name <> 'column_meta'
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY listed_at, table_name, column_name
+                             ORDER BY data_type DESC NULLS LAST, data_length DESC NULLS LAST, nullable DESC NULLS LAST, default_value DESC NULLS LAST, is_primary_key DESC NULLS LAST, is_unique DESC NULLS LAST) = 1
 ), seen AS (
   SELECT table_name, column_name, MIN(listed_at) AS first_seen, MAX(listed_at) AS last_seen
   FROM polls GROUP BY table_name, column_name

@@ -87,6 +87,11 @@ def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _report(column_figures(df, columns), [UNIQUE])
 
 
+def key_checks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Not-null and uniqueness rows for every listed column, from one scan."""
+    return _report(column_figures(df, columns), [NOT_NULL, UNIQUE])
+
+
 def quality_suite(df: DataFrame, columns: Sequence[str], on_failure: str = "continue") -> DataFrame:
     """Not-null and uniqueness checks for every listed column, with verdicts.
 

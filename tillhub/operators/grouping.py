@@ -31,14 +31,22 @@ def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, hot_share: float = HOT_SHARE) -> DataFrame:
+def hot_keys(
+    counts: DataFrame,
+    key: str,
+    count_col: str,
+    hot_share: float = HOT_SHARE,
+    total: Column | None = None,
+) -> DataFrame:
     """Keys holding at least ``hot_share`` of all rows, with a split factor.
 
     ``parts`` = ceil(count / (hot_share * total)), so each sub-group holds at
     most about ``hot_share`` of the rows. The result has at most
     ``1 / hot_share`` rows whatever the data size, so it is safe to broadcast.
+    ``total`` (a scalar) defaults to the sum of the counts.
     """
-    total = counts.agg(F.sum(count_col)).scalar()
+    if total is None:
+        total = counts.agg(F.sum(count_col)).scalar()
     threshold = F.greatest(total * F.lit(hot_share), F.lit(1.0))
     return counts.where(F.col(count_col) >= threshold).select(
         key, F.ceil(F.col(count_col) / threshold).cast("int").alias(_PARTS)
@@ -61,7 +69,9 @@ def attach_group_counts(
     """
     keyed = df.where(F.col(key).isNotNull())
     counts = count_by_key(keyed, key, name)
-    hot = F.broadcast(hot_keys(counts, key, name, hot_share))
+    # The total is a plain count of the scan: no shuffle.
+    total = keyed.select(key).agg(F.count(F.lit(1))).scalar()
+    hot = F.broadcast(hot_keys(counts, key, name, hot_share, total))
 
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in keyed.columns])
     salted_rows = keyed.join(hot, key, "left").withColumn(

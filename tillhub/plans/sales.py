@@ -243,16 +243,15 @@ GROUP BY transaction_id HAVING COUNT(*) > 1
 def run_quarantine_bad_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split sales rows into a clean table and a quarantine table with reasons.
 
-    Accepted rows are written to ``clean``, the rest with their reason to
-    ``quarantine`` (both under a fresh folder of the shared work area); the
-    result reads both back as one frame.
+    The labelled rows are computed once and written in one pass, partitioned
+    by acceptance: ``labeled/accepted=true`` is the clean table and
+    ``labeled/accepted=false`` the quarantine with its reasons (under a fresh
+    folder of the shared work area). The result reads both back as one frame.
     """
     labeled = keys.label_bad_keys(_sales(spark, tables_dir))
-    out = new_work_dir(spark, "quarantine")
-    labeled.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
-    labeled.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
+    out = f"{new_work_dir(spark, 'quarantine')}/labeled"
+    labeled.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(out)
+    return spark.read.parquet(out).drop("accepted")
 
 
 QUARANTINE_BAD_KEYS_SQL = f"""

@@ -41,6 +41,30 @@ def reconcile_landings(landed_files: DataFrame, sales: DataFrame, file_col: str
     )
 
 
+def utc_date(ts):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def landing_lag(sales: DataFrame, landed_files: DataFrame, late_after_days: int = 1, file_col: str = "source_file") -> DataFrame:
+    """Per first-landing day of the files: rows, late rows and the longest lag.
+
+    A row is late when its file first landed more than ``late_after_days``
+    days after its sale day; rows whose sale day is not a date count as rows
+    but never as late. Rows of files missing from the landing log fall under
+    a NULL landing day.
+    """
+    first = landed_files.groupBy("file_name").agg(utc_date(F.min("landed_at")).alias("landing_day"))
+    rows = sales.select(F.col(file_col).alias("file_name"), F.col("sale_date").try_cast("date").alias("sale_day"))
+    lag = F.datediff(F.col("landing_day"), F.col("sale_day"))
+    joined = rows.join(first, "file_name", "left")
+    return joined.groupBy("landing_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag > late_after_days).alias("late_rows"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+
+
 def varchar_overflow(tables: Mapping[str, DataFrame], width: int = 255) -> DataFrame | None:
     """Per (table, text column) with values longer than ``width`` characters.
 

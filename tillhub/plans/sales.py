@@ -341,3 +341,37 @@ VARCHAR_OVERFLOW_ROWS_SQL = "\nUNION ALL\n".join(
         for c in cols
     ]
 )
+
+
+# --- customer profiles and landing lag -----------------------------------------
+
+
+def run_customer_profile_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current profile of each customer: its latest change wins."""
+    return keys.current_rows(read_table(spark, tables_dir, "customer_profiles"), "customer_id", "updated_at")
+
+
+CUSTOMER_PROFILE_CURRENT_SQL = f"""
+SELECT {", ".join(PROFILE_COLUMNS)} FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY customer_id
+    ORDER BY updated_at DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in PROFILE_COLUMNS)}) AS rn
+  FROM customer_profiles WHERE customer_id IS NOT NULL
+) p WHERE rn = 1
+"""
+
+
+def run_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first-landing day: rows landed, rows more than a day late, longest lag."""
+    return landing.landing_lag(_sales(spark, tables_dir), read_table(spark, tables_dir, "landed_files"))
+
+
+LANDING_LAG_SQL = """
+WITH f AS (SELECT file_name, CAST(MIN(landed_at) AS DATE) AS landing_day FROM landed_files GROUP BY file_name),
+r AS (SELECT f.landing_day, TRY_CAST(s.sale_date AS DATE) AS sale_day
+      FROM sales_rows s LEFT JOIN f ON s.source_file = f.file_name)
+SELECT landing_day, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE date_diff('day', sale_day, landing_day) > 1) AS late_rows,
+       CAST(MAX(date_diff('day', sale_day, landing_day)) AS INTEGER) AS max_lag_days
+FROM r GROUP BY landing_day
+"""

@@ -32,7 +32,7 @@ def _live_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return meta.harvest(_listings(spark, tables_dir))
 
 
-# SQL building blocks for the reference queries below.
+# Building blocks of the SQL statements of the results below.
 _LIVE = """
 live AS (
   SELECT DISTINCT * FROM column_listings

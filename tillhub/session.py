@@ -17,6 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+def recommended_conf(cores: int, listing_tasks: int = 64, partitions_per_core: int = 3) -> dict[str, str]:
+    """Session settings these jobs are tuned for, for a cluster with ``cores`` task slots.
+
+    * adaptive execution re-plans at run time: it coalesces small shuffle
+      partitions, splits skewed join partitions and turns a join into a
+      broadcast join only when the measured size allows;
+    * shuffle partitions start at ``partitions_per_core`` per core, so each
+      stays small enough to sort and hash in memory at large scale (adaptive
+      execution merges them when they are small);
+    * a landing zone holds one folder per daily file: listing those folders
+      with one task each costs more than the listing, so listing runs as at
+      most ``listing_tasks`` tasks, each listing many folders.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(8, int(partitions_per_core) * int(cores))),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(int(listing_tasks)),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for intermediate data.
 

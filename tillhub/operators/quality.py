@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL = "not_null"
@@ -98,28 +98,57 @@ def quality_suite(df: DataFrame, columns: Sequence[str], on_failure: str = "cont
     Columns the frame lacks get both checks with status ``error`` and NULL
     figures. ``verdict`` is the same on every row: ``error`` if any check
     errored, else ``failed`` if any failed, else ``passed``. All checks are
-    always reported; with ``on_failure="raise"`` the (small) report is
-    evaluated and :class:`QualityCheckFailed` is raised unless it passed.
+    always reported. The figures of every column come from one aggregation
+    row; statuses and the verdict are expressions on that row, so the whole
+    report is one scan and one small final aggregation. With
+    ``on_failure="raise"`` the (small) report is evaluated and
+    :class:`QualityCheckFailed` is raised unless it passed.
     """
     present = [c for c in columns if c in df.columns]
-    spark = df.sparkSession
-    schema = "check_name string, column_name string, row_count bigint, violations bigint, passed boolean"
-    if present:
-        report = _report(column_figures(df, present), [NOT_NULL, UNIQUE])
-    else:
-        report = spark.createDataFrame([], schema)
-    report = report.withColumn("status", F.when(F.col("passed"), "passed").otherwise("failed"))
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        rows = [(check, c, None, None, None) for c in missing for check in (NOT_NULL, UNIQUE)]
-        errors = spark.createDataFrame(rows, schema).withColumn("status", F.lit("error"))
-        report = report.unionByName(errors)
-    rank = F.max(
-        F.when(F.col("status") == "error", 2).when(F.col("status") == "failed", 1).otherwise(0)
-    ).over(Window.partitionBy(F.lit(1)))
-    report = report.withColumn(
-        "verdict", F.when(rank == 2, "error").when(rank == 1, "failed").otherwise("passed")
-    ).select("check_name", "column_name", "row_count", "violations", "status", "verdict")
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    for i, name in enumerate(present):
+        c = F.col(f"`{name}`")
+        aggs += [_null_count(c).alias(f"n{i}"), _distinct_with_null(c).alias(f"d{i}")]
+    one = df.agg(*aggs)
+
+    null_bigint = F.lit(None).cast("bigint")
+    entries = []
+    figures = {name: i for i, name in enumerate(present)}
+    for name in columns:
+        for check in (NOT_NULL, UNIQUE):
+            if name not in figures:
+                entries.append((check, name, null_bigint, null_bigint, F.lit("error")))
+                continue
+            i = figures[name]
+            if check == NOT_NULL:
+                violations = F.col(f"n{i}")
+                passed = (violations == 0) & (F.col("row_count") > 0)
+            else:
+                violations = F.col("row_count") - F.col(f"d{i}")
+                passed = violations == 0
+            status = F.when(passed, F.lit("passed")).otherwise(F.lit("failed"))
+            entries.append((check, name, F.col("row_count"), violations.cast("bigint"), status))
+    statuses = [e[4] for e in entries]
+    any_error = F.lit(any(name not in figures for name in columns))
+    any_failed = F.array_contains(F.array(*statuses), "failed") if statuses else F.lit(False)
+    verdict = F.when(any_error, "error").when(any_failed, "failed").otherwise("passed")
+    report = one.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(check).alias("check_name"),
+                        F.lit(name).alias("column_name"),
+                        rows.alias("row_count"),
+                        violations.alias("violations"),
+                        status.alias("status"),
+                        verdict.alias("verdict"),
+                    )
+                    for check, name, rows, violations, status in entries
+                ]
+            )
+        )
+    )
     if on_failure == "raise":
         rows = report.collect()
         if rows and rows[0]["verdict"] != "passed":

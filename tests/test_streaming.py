@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhub.operators.grouping import count_by_key
 from tillhub.sources.csv import write_csv
-from tillhub.sources.versions import read_latest
-from tillhub.streaming.counts import start_customer_counts
+from tillhub.streaming.counts import read_customer_counts, start_customer_counts
 from tillhub.streaming.ingest import start_ingest
 from tillhub.streaming.quality import file_key_figures, read_file_quality, start_file_quality
 
@@ -56,7 +55,7 @@ def test_running_counts_equal_batch_counts_after_restart(spark, work_dir):
     _land(spark, landing, SECOND)
     _finish(start_customer_counts(spark, landing, out, ckpt, COLUMNS, max_files_per_trigger=1))
     _finish(start_customer_counts(spark, landing, out, ckpt, COLUMNS))
-    got = {r["customer_id"]: r["count"] for r in read_latest(spark, out).collect()}
+    got = {r["customer_id"]: r["count"] for r in read_customer_counts(spark, out).collect()}
     rows = spark.createDataFrame(FIRST + SECOND, "transaction_id string, customer_id string, source_file string")
     expected = {r["customer_id"]: r["count"] for r in count_by_key(rows, "customer_id").collect()}
     assert got == expected

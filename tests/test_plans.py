@@ -36,3 +36,9 @@ def test_flagship_reads_only_needed_columns(spark, tables_small):
     plan = _plan(df)
     assert "remarks" not in plan and "product_category" not in plan
     assert "IsNotNull(customer_id)" in plan
+
+
+def test_flagship_salts_hot_keys_with_a_bounded_broadcast(spark, tables_small):
+    plan = _plan(sales_jobs.run_customer_transactions(spark, tables_small))
+    assert "xxhash64" in plan
+    assert "BroadcastExchange" in plan

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhub.session import shared_root
+
 # A key is hot when it holds at least this share of all keyed rows. At most
 # 1 / HOT_SHARE keys can qualify, which bounds the broadcast list of hot keys.
 HOT_SHARE = 1e-4
@@ -98,6 +100,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     partition) gives its offset; rows are numbered inside their partition and
     shifted by that offset. No task ever sees more than its own partition.
     """
+    shared_root(df.sparkSession)  # the checkpoint goes to the shared folder
     sorted_df = df.orderBy(*order).withColumn("__tillhub_pid", F.spark_partition_id())
     sorted_df = sorted_df.checkpoint(eager=True)
     sizes = sorted_df.groupBy("__tillhub_pid").agg(F.count(F.lit(1)).alias("__tillhub_n"))

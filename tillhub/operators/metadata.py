@@ -194,6 +194,25 @@ def drift_report(live_meta: DataFrame, stored: DataFrame) -> DataFrame:
     return per_pair.select(*PAIR, status.alias("status"))
 
 
+REFRESH_ACTIONS = {
+    "added": "insert",
+    "changed": "update_changed",
+    "unchanged": "update_unchanged",
+    "removed": "keep_stale",
+}
+
+
+def refresh_summary(live_meta: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a refresh with this live metadata would do: pairs per action.
+
+    insert (new pairs), update_changed and update_unchanged (known pairs;
+    both get a new updated_at), keep_stale (stored pairs no longer live,
+    which a refresh never deletes).
+    """
+    action = F.coalesce(*[F.when(F.col("status") == k, F.lit(v)) for k, v in REFRESH_ACTIONS.items()])
+    return drift_report(live_meta, stored).groupBy(action.alias("action")).agg(F.count(F.lit(1)).alias("pairs"))
+
+
 # --- the upsert ---------------------------------------------------------------
 
 

@@ -274,3 +274,17 @@ SELECT table_name, COUNT(*) AS rows_stored, MAX(updated_at) AS last_updated_at
 FROM column_meta_store WHERE table_name NOT IN (SELECT table_name FROM live)
 GROUP BY table_name
 """
+
+
+def run_metadata_refresh_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs a refresh with the live listing would insert, update or keep stale."""
+    return meta.refresh_summary(_live_meta(spark, tables_dir), _stored(spark, tables_dir))
+
+
+METADATA_REFRESH_SUMMARY_SQL = f"""
+WITH d AS ({METADATA_DRIFT_REPORT_SQL})
+SELECT CASE status WHEN 'added' THEN 'insert' WHEN 'changed' THEN 'update_changed'
+                   WHEN 'unchanged' THEN 'update_unchanged' ELSE 'keep_stale' END AS action,
+       COUNT(*) AS pairs
+FROM d GROUP BY 1
+"""

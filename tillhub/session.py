@@ -28,7 +28,10 @@ def recommended_conf(cores: int, listing_tasks: int = 64, partitions_per_core: i
       execution merges them when they are small);
     * a landing zone holds one folder per daily file: listing those folders
       with one task each costs more than the listing, so listing runs as at
-      most ``listing_tasks`` tasks, each listing many folders.
+      most ``listing_tasks`` tasks, each listing many folders;
+    * partitioned writes that touch few folders per task (clean and
+      quarantined rows) keep one open writer per folder instead of sorting
+      their rows first.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
@@ -37,6 +40,7 @@ def recommended_conf(cores: int, listing_tasks: int = 64, partitions_per_core: i
         "spark.sql.shuffle.partitions": str(max(8, int(partitions_per_core) * int(cores))),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(int(listing_tasks)),
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
         "spark.sql.session.timeZone": "UTC",
     }
 

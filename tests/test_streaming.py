@@ -70,3 +70,27 @@ def test_file_quality_per_file(spark, work_dir):
     assert got == {"f1.csv": (3, 0, 1, False), "f2.csv": (1, 0, 0, True), "f3.csv": (3, 2, 1, False)}
     batch = spark.createDataFrame(FIRST + SECOND, "transaction_id string, customer_id string, source_file string")
     assert file_key_figures(batch).where(F.col("source_file") == "f3.csv").first()["duplicate_keys"] == 1
+
+
+def test_metadata_stream_matches_replay_whatever_the_arrival(spark, work_dir, tables_small):
+    from tillhub.operators.metadata import history_replay
+    from tillhub.streaming.metadata import read_metadata_table, start_metadata_refresh
+
+    listings = spark.read.parquet(f"{tables_small}/column_listings.parquet")
+    stored = spark.read.parquet(f"{tables_small}/column_meta_store.parquet")
+    times = sorted(r[0] for r in listings.select("listed_at").distinct().collect())
+    late, early = times[12:], times[:12]
+    polls, table, ckpt = f"{work_dir}/polls", f"{work_dir}/meta", f"{work_dir}/ckpt"
+
+    def land(chunk, name):
+        listings.where(F.col("listed_at").isin(chunk)).coalesce(1).write.parquet(f"{polls}/{name}")
+
+    # Newer polls arrive first, older ones after a restart, and one poll lands twice.
+    land(late, "a")
+    _finish(start_metadata_refresh(spark, f"{polls}/*", table, ckpt, stored))
+    land(early, "b")
+    land(times[5:6], "c")
+    _finish(start_metadata_refresh(spark, f"{polls}/*", table, ckpt, stored))
+    got = read_metadata_table(spark, table)
+    expected = history_replay(listings, stored)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

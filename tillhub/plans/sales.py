@@ -375,3 +375,15 @@ SELECT landing_day, COUNT(*) AS rows,
        CAST(MAX(date_diff('day', sale_day, landing_day)) AS INTEGER) AS max_lag_days
 FROM r GROUP BY landing_day
 """
+
+
+def run_customer_id_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids written several ways (case, surrounding spaces) in the sales rows."""
+    return keys.key_spellings(_sales(spark, tables_dir), "customer_id")
+
+
+CUSTOMER_ID_SPELLINGS_SQL = """
+SELECT upper(trim(customer_id, ' ')) AS normalized_id, COUNT(DISTINCT customer_id) AS spellings, COUNT(*) AS rows
+FROM sales_rows WHERE customer_id IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT customer_id) > 1
+"""

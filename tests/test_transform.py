@@ -89,3 +89,21 @@ def test_rank_is_gapless_across_partitions(spark, tables_small):
     assert positions == list(range(1, len(positions) + 1))
     first = ranked.where(F.col("position") == 1).first()
     assert first["customer_id"] == "CUST000000000"
+
+
+def test_salted_left_join_equals_brute_force(spark):
+    from tillhub.operators.grouping import salted_join
+
+    # Made-up rows for the test: one file holds a third of the rows, one file is
+    # missing from the lookup, and some rows have no file at all.
+    rows = [(f"r{i}", "hot.csv") for i in range(300)]
+    rows += [(f"s{i}", f"f{i % 30}.csv") for i in range(550)]
+    rows += [(f"u{i}", "unlogged.csv") for i in range(20)] + [("n1", None), ("n2", None)]
+    lookup = [("hot.csv", "2024-01-01")] + [(f"f{i}.csv", f"2024-02-{i % 28 + 1:02d}") for i in range(30)]
+    df = spark.createDataFrame(rows, "id string, source_file string")
+    lk = spark.createDataFrame(lookup, "source_file string, landed string")
+    got = Counter(tuple(r) for r in salted_join(df, lk, "source_file", "left", hot_share=0.05).collect())
+    table = dict(lookup)
+    assert got == Counter((i, f, table.get(f)) for i, f in rows)
+    inner = Counter(tuple(r) for r in salted_join(df, lk, "source_file", "inner", hot_share=0.05).collect())
+    assert inner == Counter((i, f, table[f]) for i, f in rows if f in table)

@@ -1,10 +1,11 @@
 """Group counts, skew-safe count attachment and global numbering.
 
-Sales data is heavily skewed: one walk-in customer can own a large share of
-all rows. Aggregations are safe (partial aggregation combines each key on the
-map side before the shuffle), but attaching a group's count back to its rows
-is a join, and a plain shuffle join sends every row of a hot key to one task.
-:func:`attach_group_counts` splits hot keys into sub-groups first.
+Sales data is heavily skewed: one walk-in customer, or one landed file, can
+own a large share of all rows. Aggregations are safe (partial aggregation
+combines each key on the map side before the shuffle), but attaching a
+per-key value back to the rows is a join, and a plain shuffle join sends every
+row of a hot key to one task. :func:`salted_join` splits hot keys into
+sub-groups first; :func:`attach_group_counts` uses it for group counts.
 """
 
 from __future__ import annotations
@@ -55,32 +56,41 @@ def hot_keys(
     )
 
 
-def attach_group_counts(
-    df: DataFrame,
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
     key: str,
-    name: str,
+    how: str = "inner",
     hot_share: float = HOT_SHARE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Every row with a non-null ``key``, plus ``name`` = rows sharing its key.
-
-    Rows whose key is NULL are dropped (an inner equi-join never matches
-    NULL). The counts are joined back with a shuffle join salted for hot keys:
-    a hot key's rows are spread over ``parts`` sub-groups by a hash of the
-    whole row (deterministic, so a retried task rebuilds the same split) and
-    its count row is replicated once per sub-group. Cold keys use sub-group 0.
+    """Join ``rows`` to ``lookup`` (at most one row per ``key``) without a hot task.
+
+    A shuffle join sends all rows of one key to one task; when one key holds
+    a large share of the rows, that task holds them all. Here the keys holding
+    at least ``hot_share`` of the rows (at most ``1 / hot_share`` keys, so a
+    bounded broadcast) are split: their rows are spread over ``parts``
+    sub-groups by a hash of the whole row (deterministic, so a retried task
+    rebuilds the same split) and their lookup row is replicated once per
+    sub-group. Other keys use sub-group 0. ``how`` is ``inner`` or ``left``;
+    ``counts`` (key, count of rows) is computed from the key column of
+    ``rows`` (a narrow, partially aggregated shuffle) unless given.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    counts = count_by_key(keyed, key, name)
-    # The total is a plain count of the scan: no shuffle.
-    total = keyed.select(key).agg(F.count(F.lit(1))).scalar()
-    hot = F.broadcast(hot_keys(counts, key, name, hot_share, total))
-
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in keyed.columns])
-    salted_rows = keyed.join(hot, key, "left").withColumn(
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    if counts is None:
+        counts = count_by_key(rows.select(key).where(F.col(key).isNotNull()), key, "__tillhub_rows")
+    count_col = [c for c in counts.columns if c != key][0]
+    # The total is a plain count of the key column: no shuffle.
+    total = rows.select(key).where(F.col(key).isNotNull()).agg(F.count(F.lit(1))).scalar()
+    hot = F.broadcast(hot_keys(counts, key, count_col, hot_share, total))
+
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    salted_rows = rows.join(hot, key, "left").withColumn(
         _PART,
         F.when(F.col(_PARTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_PARTS)).cast("int")),
     ).drop(_PARTS)
-    salted_counts = counts.join(hot, key, "left").withColumn(
+    salted_lookup = lookup.join(hot, key, "left").withColumn(
         _PART,
         F.explode(
             F.when(F.col(_PARTS).isNull(), F.array(F.lit(0))).otherwise(
@@ -88,8 +98,26 @@ def attach_group_counts(
             )
         ),
     ).drop(_PARTS)
-    joined = salted_rows.join(salted_counts, [key, _PART], "inner")
-    return joined.select(*[F.col(f"`{c}`") for c in keyed.columns], F.col(name))
+    joined = salted_rows.join(salted_lookup, [key, _PART], how)
+    extra = [c for c in lookup.columns if c != key]
+    return joined.select(*[F.col(f"`{c}`") for c in rows.columns], *[F.col(f"`{c}`") for c in extra])
+
+
+def attach_group_counts(
+    df: DataFrame,
+    key: str,
+    name: str,
+    hot_share: float = HOT_SHARE,
+) -> DataFrame:
+    """Every row with a non-null ``key``, plus ``name`` = rows sharing its key.
+
+    Rows whose key is NULL are dropped (an inner equi-join never matches
+    NULL). The counts are joined back with :func:`salted_join`, so a key
+    holding a large share of the rows is spread over many tasks.
+    """
+    keyed = df.where(F.col(key).isNotNull())
+    counts = count_by_key(keyed.select(key), key, name)
+    return salted_join(keyed, counts, key, "inner", hot_share, counts)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

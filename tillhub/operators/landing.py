@@ -55,12 +55,16 @@ def landing_lag(sales: DataFrame, landed_files: DataFrame, late_after_days: int
     a NULL landing day.
     """
     first = landed_files.groupBy("file_name").agg(utc_date(F.min("landed_at")).alias("landing_day"))
-    rows = sales.select(F.col(file_col).alias("file_name"), F.col("sale_date").try_cast("date").alias("sale_day"))
+    # Rows are first folded to (file, sale day) counts on the map side, so the
+    # join moves one row per file and day, however many rows a file holds.
+    per_day = sales.groupBy(
+        F.col(file_col).alias("file_name"), F.col("sale_date").try_cast("date").alias("sale_day")
+    ).agg(F.count(F.lit(1)).alias("n"))
     lag = F.datediff(F.col("landing_day"), F.col("sale_day"))
-    joined = rows.join(first, "file_name", "left")
+    joined = per_day.join(first, "file_name", "left")
     return joined.groupBy("landing_day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(lag > late_after_days).alias("late_rows"),
+        F.sum("n").alias("rows"),
+        F.sum(F.when(lag > late_after_days, F.col("n")).otherwise(0)).alias("late_rows"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
 

@@ -42,3 +42,11 @@ def test_flagship_salts_hot_keys_with_a_bounded_broadcast(spark, tables_small):
     plan = _plan(sales_jobs.run_customer_transactions(spark, tables_small))
     assert "xxhash64" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_command_line_runs_a_report(spark, tables_small, work_dir):
+    from tillhub.__main__ import main, report_jobs
+
+    assert "customer_transactions" in report_jobs()
+    assert main(["report", "count_by_key", "--tables", tables_small, "--out", f"{work_dir}/out"]) == 0
+    assert spark.read.parquet(f"{work_dir}/out").count() == sales_jobs.run_count_by_key(spark, tables_small).count()

@@ -107,3 +107,17 @@ def test_salted_left_join_equals_brute_force(spark):
     assert got == Counter((i, f, table.get(f)) for i, f in rows)
     inner = Counter(tuple(r) for r in salted_join(df, lk, "source_file", "inner", hot_share=0.05).collect())
     assert inner == Counter((i, f, table[f]) for i, f in rows if f in table)
+
+
+def test_number_rows_matches_python_sort(spark):
+    import random
+
+    from tillhub.operators.grouping import number_rows
+
+    rng = random.Random(3)
+    # Made-up rows for the test: many ties and some NULL ids.
+    rows = [(rng.choice([None, *[f"k{i}" for i in range(500)]]), rng.randint(1, 20)) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "k string, n int").repartition(7)
+    got = [(r["position"], r["k"], r["n"]) for r in number_rows(df, [F.col("n").desc(), F.col("k").asc_nulls_last()]).collect()]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert sorted(got, key=lambda r: r[0]) == [(i + 1, k, n) for i, (k, n) in enumerate(expected)]

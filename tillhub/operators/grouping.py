@@ -123,27 +123,29 @@ def attach_group_counts(
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in a global order, without a single-partition window.
 
-    The frame is range-partitioned and sorted, then checkpointed so its
-    partitions are fixed. Each partition's row count (one small row per
-    partition) gives its offset; rows are numbered inside their partition and
-    shifted by that offset. No task ever sees more than its own partition.
+    The frame is range-partitioned, sorted and checkpointed to the shared
+    folder, which fixes its partitions and their row order. Each partition's
+    row count (one small row per partition) gives its offset; a row's place
+    inside its partition is ``monotonically_increasing_id()`` minus the
+    partition's base id, which is exact and repeatable on checkpointed data.
+    The offsets (one row per partition) are broadcast, so after the sort no
+    row is shuffled again.
     """
     shared_root(df.sparkSession)  # the checkpoint goes to the shared folder
-    sorted_df = df.orderBy(*order).withColumn("__tillhub_pid", F.spark_partition_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
-    sizes = sorted_df.groupBy("__tillhub_pid").agg(F.count(F.lit(1)).alias("__tillhub_n"))
+    fixed = df.orderBy(*order).checkpoint(eager=True)
+    pid = F.spark_partition_id().cast("bigint")
+    placed = fixed.withColumn("__tillhub_pid", pid).withColumn(
+        "__tillhub_local", F.monotonically_increasing_id() - F.shiftleft(pid, 33) + 1
+    )
+    sizes = placed.groupBy("__tillhub_pid").agg(F.count(F.lit(1)).alias("__tillhub_n"))
     offsets = sizes.select(
         "__tillhub_pid",
-        (
-            F.sum("__tillhub_n").over(
-                Window.orderBy("__tillhub_pid").rowsBetween(Window.unboundedPreceding, -1)
-            )
+        F.coalesce(
+            F.sum("__tillhub_n").over(Window.orderBy("__tillhub_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("__tillhub_offset"),
-    ).fillna(0, ["__tillhub_offset"])
-    local = F.row_number().over(Window.partitionBy("__tillhub_pid").orderBy(*order))
-    numbered = sorted_df.withColumn("__tillhub_local", local).join(
-        F.broadcast(offsets), "__tillhub_pid"
     )
+    numbered = placed.join(F.broadcast(offsets), "__tillhub_pid")
     return numbered.select(
         (F.col("__tillhub_offset") + F.col("__tillhub_local")).cast("bigint").alias(name),
         *[F.col(f"`{c}`") for c in df.columns],

@@ -17,9 +17,20 @@ from pyspark.sql import functions as F
 
 from tillhub.session import shared_root
 
-# A key is hot when it holds at least this share of all keyed rows. At most
-# 1 / HOT_SHARE keys can qualify, which bounds the broadcast list of hot keys.
-HOT_SHARE = 1e-4
+# A key is hot when it holds at least a share of all keyed rows; at most
+# 1 / share keys can qualify, which bounds the broadcast list of hot keys.
+# By default the share is a quarter of one shuffle partition's share of the
+# rows, so a sub-group of a hot key never outweighs an average partition;
+# it is kept between these bounds (at most 100,000 hot keys).
+MIN_HOT_SHARE = 1e-5
+MAX_HOT_SHARE = 1e-2
+
+
+def default_hot_share(spark) -> float:
+    """A quarter of one shuffle partition's share of the rows, within bounds."""
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    partitions = int(setting) if setting.isdigit() else 200
+    return min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, 1.0 / (4 * partitions)))
 
 _PARTS = "__tillhub_parts"
 _PART = "__tillhub_part"
@@ -38,7 +49,7 @@ def hot_keys(
     counts: DataFrame,
     key: str,
     count_col: str,
-    hot_share: float = HOT_SHARE,
+    hot_share: float,
     total: Column | None = None,
 ) -> DataFrame:
     """Keys holding at least ``hot_share`` of all rows, with a split factor.
@@ -61,7 +72,7 @@ def salted_join(
     lookup: DataFrame,
     key: str,
     how: str = "inner",
-    hot_share: float = HOT_SHARE,
+    hot_share: float | None = None,
     counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` (at most one row per ``key``) without a hot task.
@@ -69,15 +80,18 @@ def salted_join(
     A shuffle join sends all rows of one key to one task; when one key holds
     a large share of the rows, that task holds them all. Here the keys holding
     at least ``hot_share`` of the rows (at most ``1 / hot_share`` keys, so a
-    bounded broadcast) are split: their rows are spread over ``parts``
+    bounded broadcast of at most 100,000 rows) are split: their rows are spread over ``parts``
     sub-groups by a hash of the whole row (deterministic, so a retried task
     rebuilds the same split) and their lookup row is replicated once per
     sub-group. Other keys use sub-group 0. ``how`` is ``inner`` or ``left``;
     ``counts`` (key, count of rows) is computed from the key column of
-    ``rows`` (a narrow, partially aggregated shuffle) unless given.
+    ``rows`` (a narrow, partially aggregated shuffle) unless given;
+    ``hot_share`` defaults to :func:`default_hot_share`.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    if hot_share is None:
+        hot_share = default_hot_share(rows.sparkSession)
     if counts is None:
         counts = count_by_key(rows.select(key).where(F.col(key).isNotNull()), key, "__tillhub_rows")
     count_col = [c for c in counts.columns if c != key][0]
@@ -107,7 +121,7 @@ def attach_group_counts(
     df: DataFrame,
     key: str,
     name: str,
-    hot_share: float = HOT_SHARE,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Every row with a non-null ``key``, plus ``name`` = rows sharing its key.
 

@@ -65,3 +65,39 @@ def test_suite_raises_only_when_asked(spark):
     quality_suite(df, ["k"]).collect()
     with pytest.raises(QualityCheckFailed):
         quality_suite(df, ["k"], on_failure="raise")
+
+
+def test_suite_needs_columns(spark):
+    with pytest.raises(ValueError):
+        quality_suite(_col(spark, ["a"]), [])
+
+
+def test_checks_driven_by_metadata(spark):
+    from tillhub.plans.landing import quality_by_metadata
+
+    # Made-up tables and metadata for the test.
+    metadata = spark.createDataFrame(
+        [
+            ("t1", "k", True, False),
+            ("t1", "gone", True, False),
+            ("t1", "v", False, False),
+            ("t2", "u", False, True),
+            ("absent", "x", True, False),
+        ],
+        "table_name string, column_name string, is_primary_key boolean, is_unique boolean",
+    )
+    tables = {
+        "t1": spark.createDataFrame([("a", "1"), ("a", "2"), (None, "3")], "k string, v string"),
+        "t2": spark.createDataFrame([], "u string"),
+    }
+    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in quality_by_metadata(metadata, tables).collect()}
+    assert got == {
+        ("t1", "k", "not_null"): (3, 1, "failed"),
+        ("t1", "k", "unique"): (3, 1, "failed"),
+        ("t1", "gone", "not_null"): (None, None, "error"),
+        ("t1", "gone", "unique"): (None, None, "error"),
+        ("t2", "u", "not_null"): (0, 0, "failed"),
+        ("t2", "u", "unique"): (0, 0, "passed"),
+        ("absent", "x", "not_null"): (None, None, "error"),
+        ("absent", "x", "unique"): (None, None, "error"),
+    }

@@ -104,6 +104,8 @@ def quality_suite(df: DataFrame, columns: Sequence[str], on_failure: str = "cont
     ``on_failure="raise"`` the (small) report is evaluated and
     :class:`QualityCheckFailed` is raised unless it passed.
     """
+    if not columns:
+        raise ValueError("quality_suite needs at least one column to check")
     present = [c for c in columns if c in df.columns]
     aggs = [F.count(F.lit(1)).alias("row_count")]
     for i, name in enumerate(present):

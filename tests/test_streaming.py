@@ -91,6 +91,11 @@ def test_metadata_stream_matches_replay_whatever_the_arrival(spark, work_dir, ta
     land(early, "b")
     land(times[5:6], "c")
     _finish(start_metadata_refresh(spark, f"{polls}/*", table, ckpt, stored))
+    from tillhub.sources.versions import complete_versions
+
+    before = complete_versions(spark, table)
+    _finish(start_metadata_refresh(spark, f"{polls}/*", table, ckpt, stored))
+    assert complete_versions(spark, table) == before
     got = read_metadata_table(spark, table)
     expected = history_replay(listings, stored)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -180,6 +180,10 @@ def identify_languages(
     that are null or have no letter give `und`, 0 and no spans.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    schema = "doc_id long, lang_pred string, score double, spans array<struct<start: long, length: long, lang: string>>"
+    if not model.languages:
+        nothing = "doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score")
+        return docs.select(*nothing, F.from_json(F.lit("[]"), schema.split("spans ")[1]).alias("spans"))
     names = pa.array([*model.languages, "und"])
     nobody = len(model.languages)
 
@@ -187,9 +191,6 @@ def identify_languages(
         for rows in text_slices(batches):
             words = letter_words(rows.column("text"))
             texts, some = rows.num_rows, words.counts > 0
-            if nobody == 0:
-                some[:] = False
-                words = letter_words(pa.array([""] * texts))
             scores = model.word_scores(words)
             labels = model.label(scores, words.counts)
             owner = np.repeat(np.arange(texts), words.counts)
@@ -198,8 +199,8 @@ def identify_languages(
             running = np.concatenate([np.zeros((1, nobody)), np.cumsum(scores, axis=0, dtype=np.float64)])
             ends = np.cumsum(words.counts)
             total = running[ends] - running[ends - words.counts]
-            chance = np.exp(total - total.max(axis=1, initial=-np.inf, keepdims=True)) if nobody else total
-            chance = np.column_stack([chance / np.maximum(chance.sum(axis=1, keepdims=True), 1e-300), np.zeros(texts)])
+            chance = np.exp(total - total.max(axis=1, keepdims=True))
+            chance = np.column_stack([chance / chance.sum(axis=1, keepdims=True), np.zeros(texts)])
             at = np.arange(texts)
             share = letters[at, pick] / np.maximum(letters.sum(axis=1), 1) * chance[at, pick]
 
@@ -219,7 +220,6 @@ def identify_languages(
                 ["doc_id", "lang_pred", "score", "spans"],
             )
 
-    schema = "doc_id long, lang_pred string, score double, spans array<struct<start: long, length: long, lang: string>>"
     return docs.mapInArrow(run, schema)
 
 

@@ -41,7 +41,7 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     ranked = scores * len(ids) + place
     ranked[query_ids[:, None] == ids] = np.iinfo(np.int64).min
     take = min(k, len(ids))
-    best = np.argpartition(-ranked if take == len(ids) else ~ranked, take - 1, axis=1)[:, :take]
+    best = np.argpartition(~ranked, take - 1, axis=1)[:, :take]
     query = np.repeat(np.arange(len(queries)), take)
     row = best.ravel()
     other = query_ids[query] != ids[row]

@@ -47,42 +47,47 @@ def components(edges: DataFrame) -> DataFrame:
 def linked_groups(
     bucketed: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
-    marks: Callable[[DataFrame], DataFrame],
     may_link: Callable[[str, str], Column],
+    marks: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """(id, root) of every id that links with another one.
 
-    bucketed: rows (key, id); any two ids that link share a key.
+    bucketed: rows (key, id, ...); any two ids that link share a key.
     verify: keeps of candidate pairs (a, b) those that link.
-    marks: summaries, one row per id, of the given ids; may_link compares
-    those of two aliases and is true for every pair that links.
+    may_link: a cheap test of two aliases that is true for every pair that
+    links. It uses the other columns of `bucketed` or, if `marks` is given,
+    the columns that it returns for some ids, one row each.
     """
-    first = F.first("id").over(
-        Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = [c for c in bucketed.columns if c != "key"]
+    in_key = Window.partitionBy("key").orderBy("id")
+    so_far = in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shared = stored(
+        bucketed.select(
+            "key", F.struct(*own).alias("own"), F.first(F.struct(*own)).over(so_far).alias("first"),
+            (F.coalesce(F.lag("id", 2).over(in_key), F.lead("id").over(in_key)).isNotNull()).alias("more"),
+        ).where("first.id <> own.id"),
+        "buckets",
     )
-    shared = stored(bucketed.select("key", "id", first.alias("first")).where("first <> id"), "buckets")
-    links = stored(verify(shared.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()), "links")
+    tested = shared if marks else shared.where(may_link("first", "own"))
+    links = stored(verify(tested.select(F.col("first.id").alias("a"), F.col("own.id").alias("b")).distinct()), "links")
 
     roots = stored(components(links), "roots")
-    root = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
-    placed = (
-        shared.join(root("id"), "id", "left").join(root("first"), "first", "left")
-        .select("key", "id", "first", F.coalesce("id_root", "id").alias("id_root"),
-                F.coalesce("first_root", "first").alias("first_root"))
+    root = lambda name: roots.select(F.col("id").alias(f"{name}_id"), F.col("root").alias(f"{name}_root"))
+    larger = shared.where("more").withColumns({"own_id": F.col("own.id"), "first_id": F.col("first.id")})
+    placed = larger.join(root("own"), "own_id", "left").join(root("first"), "first_id", "left").select(
+        "key", "own", "first", F.coalesce("own_root", "own_id").alias("own_root"), F.coalesce("first_root", "first_id").alias("first_root")
     )
-    apart = placed.where("id_root <> first_root").select("key").distinct()
+    apart = placed.where("own_root <> first_root").select("key").distinct()
     placed = placed.join(apart, "key", "left_semi")
-    members = stored(
-        placed.select("key", "id", F.col("id_root").alias("root"))
-        .unionByName(placed.select("key", F.col("first").alias("id"), F.col("first_root").alias("root")))
-        .distinct(),
-        "members",
-    )
-    marked = members.join(stored(marks(members.select("id").distinct()), "marks"), "id")
+    members = placed.select("key", "own.*", F.col("own_root").alias("root")).unionByName(
+        placed.select("key", "first.*", F.col("first_root").alias("root"))
+    ).distinct()
+    if marks:
+        members = stored(members, "members")
+        members = members.join(stored(marks(members.select("id").distinct()), "marks"), "id")
     more = (
-        marked.alias("x").join(marked.alias("y"), F.expr("x.key = y.key AND x.root < y.root") & may_link("x", "y"))
+        members.alias("x").join(members.alias("y"), F.expr("x.key = y.key AND x.root < y.root") & may_link("x", "y"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-        .join(links.union(links.select("b", "a")), ["a", "b"], "left_anti")
     )
     more = stored(verify(more), "links")
-    return components(links.unionByName(more)) if not more.isEmpty() else roots
+    return roots if more.isEmpty() else components(links.unionByName(more))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhub.llm.hashing import HASH_BITS, mix, shingle_sets, sums, text_slices
 from tillhub.llm.links import linked_groups
+from tillhub.llm.lookup import split_by_ids
 from tillhub.llm.storage import stored
 
 TILE_GROWTH = 1.5
@@ -184,7 +185,8 @@ def near_duplicates(
 
     def texts(ids: DataFrame) -> DataFrame:
         wanted = ids.join(owners, "id")
-        return known.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["id"]).select("id", "text")
+        likely, _ = split_by_ids(known, "text_hash", wanted)
+        return likely.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["id"]).select("id", "text")
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
@@ -193,7 +195,7 @@ def near_duplicates(
         return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(words, percent), "a long, b long")
 
     run, schema = _marks(words)
-    roots = linked_groups(keys, verify, lambda ids: texts(ids).mapInArrow(run, schema), _overlap_bound(percent))
+    roots = linked_groups(keys, verify, _overlap_bound(percent), lambda ids: texts(ids).mapInArrow(run, schema))
 
     placed = owners.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -28,9 +28,9 @@ def _pieces(text: Column) -> Column:
 
     def of_paragraph(paragraph: Column) -> Column:
         words = F.split(paragraph, " ")
-        pairs = F.zip_with(words, F.slice(words, 2, 2**31 - 1), lambda a, b: F.shiftrightunsigned(F.xxhash64(a, b), 1))
+        pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.shiftrightunsigned(F.xxhash64(a, b), 1))
         whole = [
-            F.shiftrightunsigned(F.xxhash64(F.lit(lane), paragraph), 2).bitwiseAND(~3 & (2**62 - 1)).bitwiseOR(F.lit(lane)) - F.lit(2**62)
+            F.xxhash64(F.lit(lane), paragraph).bitwiseAND(F.lit(-4)).bitwiseOR(F.lit(lane - 2**63))
             for lane in range(EQUAL_LANES)
         ]
         return F.concat(F.array(*whole), pairs)
@@ -57,11 +57,11 @@ def summed(rows: DataFrame, keys: list[str], texts: list[tuple[str, list[int]]],
     """
     weights = [f"_{n}" for n in names]
     parts = F.array(*(
-        F.struct(F.coalesce(F.col(c), F.lit("")).alias("text"), *(F.lit(w).alias(n) for w, n in zip(factors, weights)))
+        F.struct(F.col(c).alias("text"), *(F.lit(w).alias(n) for w, n in zip(factors, weights)))
         for c, factors in texts
     ))
-    part = rows.select(*keys, *kept, F.explode(parts).alias("part")).where("part.text <> ''").select(
-        *keys, *kept, *(F.col(f"part.{w}") for w in weights), F.explode(_pieces(F.col("part.text"))).alias("piece")
+    part = rows.select(*keys, *kept, F.explode(parts).alias("_part")).where("_part.text IS NOT NULL").select(
+        *keys, *kept, *(F.col(f"_part.{w}") for w in weights), F.explode(_pieces(F.col("_part.text"))).alias("piece")
     )
     lanes = part.groupBy(*keys, _lane(F.col("piece")).alias("lane")).agg(
         *(F.max(c).alias(c) for c in kept), *(F.sum(_amount(F.col("piece")) * F.col(w)).alias(n) for w, n in zip(weights, names))
@@ -70,10 +70,12 @@ def summed(rows: DataFrame, keys: list[str], texts: list[tuple[str, list[int]]],
     found = lanes.groupBy(*keys).agg(
         *(F.max(c).alias(c) for c in kept), F.map_from_entries(F.collect_list(F.struct("lane", F.struct(*names)))).alias("_lanes")
     )
-    every = F.sequence(F.lit(0), F.lit(size - 1))
-    return found.select(*keys, *kept, *(
-        F.transform(every, lambda i, n=n: _wrapped(F.coalesce(F.col("_lanes")[i][n], F.lit(0)), i)).alias(n) for n in names
-    ))
+
+    def vector(name: str) -> Column:
+        every = F.sequence(F.lit(0), F.lit(size - 1))
+        return F.transform(every, lambda i: _wrapped(F.coalesce(F.try_element_at("_lanes", i)[name], F.lit(0)), i)).alias(name)
+
+    return found.select(*keys, *kept, *map(vector, names))
 
 
 def _wrapped(value: Column, lane: Column) -> Column:
@@ -100,16 +102,16 @@ def likeness(a: Column, b: Column) -> Column:
 
 def as_text(vector: Column) -> Column:
     """The fingerprint as hexadecimal digits."""
-    digits = lambda x, i: F.lpad(F.hex(F.pmod(x, F.lit(1 << EQUAL_BITS))), EQUAL_BITS // 4, "0") if i is None else F.when(
-        i < EQUAL_LANES, F.lpad(F.hex(x), EQUAL_BITS // 4, "0")
-    ).otherwise(F.lpad(F.hex(F.pmod(x, F.lit(1 << PAIR_BITS))), PAIR_BITS // 4, "0"))
+    digits = lambda x, i: F.when(i < EQUAL_LANES, F.lpad(F.hex(x), EQUAL_BITS // 4, "0")).otherwise(
+        F.lpad(F.hex(F.pmod(x, F.lit(1 << PAIR_BITS))), PAIR_BITS // 4, "0")
+    )
     return F.lower(F.array_join(F.transform(vector, digits), ""))
 
 
 def fingerprint_documents(documents: DataFrame, key_columns: list[str], text_column: str = "text") -> DataFrame:
     """The key columns and `fingerprint`, a vector, per key. Texts that share a
-    key are added up; null and empty texts add nothing, and keys without any
-    text are left out."""
+    key are added up; null texts add nothing, and keys without any text are
+    left out. An empty text is one empty paragraph."""
     rows = documents.select(*key_columns, F.col(text_column).alias("_text"))
     return summed(rows, key_columns, [("_text", [1])], [], ["fingerprint"])
 
@@ -138,7 +140,7 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         F.struct(F.col("part"), F.lit(False).alias("guest")),
         F.when(host.isNotNull(), F.struct(host.alias("part"), F.lit(True).alias("guest"))),
     ))
-    placed = docs.drop("part").select("*", F.explode(copies).alias("_copy")).select("doc_id", "text", "_order", "_copy.*")
+    placed = docs.select("doc_id", "text", "_order", F.explode(copies).alias("_copy")).select("doc_id", "text", "_order", "_copy.*")
     window = Window.partitionBy("part").orderBy("guest", "_order", F.xxhash64("text"))
     return placed.select(
         "part", F.row_number().over(window).alias("place"), "doc_id", "guest", "text", F.lead("text").over(window).alias("next_text")

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhub.llm.hashing import HASH_BITS, mix, shingle_sets, sums, text_slices
@@ -203,3 +203,8 @@ def near_duplicates(
     return sets.join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90)

@@ -7,8 +7,8 @@ corpus, less those of the scored document itself, which would always know its
 own pairs.
 
 Documents are dealt into blocks. Each block gives its distinct words and pairs
-with their counts; the rows of one word or pair meet under its hash, where
-they are summed; and the sums that other blocks add to go back to the block.
+with their counts, parted by ranges of their hashes; the parts of one range are
+joined and summed; and the sums that other blocks add to go back to the block.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhub.llm.hashing import ByteHashes, mix, text_bytes, text_slices, word_bounds
@@ -43,16 +43,46 @@ def word_pairs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, pairs, counts
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        starts, _ = word_bounds(*text_bytes(rows.column("text")))
-        yield pa.RecordBatch.from_arrays([pa.array([len(starts)])], ["n"])
+        data, offsets = text_bytes(rows.column("text"))
+        numbers = len(data), len(word_bounds(data, offsets)[0]), rows.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in numbers], ["bytes", "words", "rows"])
 
 
-def _count(rows: pd.DataFrame) -> pd.DataFrame:
-    words, pairs, _ = word_pairs(rows["text"])
-    grams, n = np.unique(np.concatenate([words, pairs[pairs > 0]]), return_counts=True)
-    return pd.DataFrame({"gram": grams.view(np.int64), "block": rows["block"].iloc[0], "n": n.astype(np.int32)})
+def _sizes(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order, and the sum of n for each."""
+    order = np.argsort(grams)
+    grams, n = grams[order], n[order]
+    firsts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
+    return grams[firsts], np.add.reduceat(n, firsts) if len(firsts) else n
+
+
+def _count(slots: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        words, pairs, _ = word_pairs(rows["text"])
+        grams, n = np.unique(np.concatenate([words, pairs[pairs > 0]]), return_counts=True)
+        cuts = np.searchsorted(grams, np.arange(slots + 1, dtype=np.float64) / slots * 2.0**64)
+        parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pd.DataFrame({
+            "slot": [i for i, _, _ in parts], "block": rows["block"].iloc[0], 
+            "grams": [grams[a:b].tobytes() for _, a, b in parts],
+            "counts": [n[a:b].astype("<u4").tobytes() for _, a, b in parts],
+        })
+
+    return run
+
+
+def _sum(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each block the grams that others have too, with their sums."""
+    grams = [np.frombuffer(x, np.uint64) for x in rows["grams"]]
+    counts = [np.frombuffer(x, "<u4").astype(np.int64) for x in rows["counts"]]
+    known, total = _sizes(np.concatenate(grams), np.concatenate(counts))
+    out = []
+    for block, own, n in zip(rows["block"], grams, counts):
+        found = total[np.searchsorted(known, own)]
+        out.append((block, own[found > n].tobytes(), found[found > n].tobytes()))
+    return pd.DataFrame(out, columns=["block", "grams", "totals"])
 
 
 def _elsewhere(grams: np.ndarray, owner: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -60,7 +90,7 @@ def _elsewhere(grams: np.ndarray, owner: np.ndarray, known: np.ndarray, totals:
 
     known: sorted grams that other blocks have too, with their totals.
     """
-    order = np.lexsort((owner, grams))
+    order = np.argsort(grams, kind="stable")  # owners stay in order
     sorted_grams, sorted_owner = grams[order], owner[order]
     new_gram = np.concatenate([[True], sorted_grams[1:] != sorted_grams[:-1]])[: len(order)]
     new_own = new_gram | np.concatenate([[True], sorted_owner[1:] != sorted_owner[:-1]])[: len(order)]
@@ -79,9 +109,9 @@ def _score(corpus_words: int):
     def run(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         words, pairs, counts = word_pairs(rows["text"])
         owner = np.repeat(np.arange(len(counts)), counts)
-        known = sums["gram"].to_numpy(np.int64).view(np.uint64)
+        known = np.frombuffer(b"".join(sums["grams"]), np.uint64)
         order = np.argsort(known)
-        known, totals = known[order], sums["total"].to_numpy(np.int64)[order]
+        known, totals = known[order], np.frombuffer(b"".join(sums["totals"]), np.int64)[order]
         word, pair = _elsewhere(words, owner, known, totals), _elsewhere(pairs, owner, known, totals)
         pair[pairs == 0] = 0
         others = np.maximum(corpus_words - counts, 0)[owner]
@@ -107,16 +137,15 @@ def score_fluency(documents: DataFrame, id_column: str = "doc_id", text_column:
     are separate documents, which know each other's pairs.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    blocks = min((size or 0) // BLOCK_BYTES, rows) + 1
+    size, words, rows = docs.select("text").mapInArrow(_measure, "bytes long, words long, rows long").groupBy().sum().first()
+    blocks = min((size or 0) // BLOCK_BYTES, rows or 0) + 1
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    counted = docs.groupBy("block").applyInPandas(_count, "gram long, block int, n int")
-    # a gram has one row for each block at most
-    summed = counted.withColumn("total", F.sum("n").over(Window.partitionBy("gram")))
-    shared = summed.where("total > n").select("block", "gram", "total")
-    words = docs.select("text").mapInArrow(_count_words, "n long").agg(F.sum("n")).first()[0] or 0
+    counted = docs.groupBy("block").applyInPandas(_count(blocks), "slot long, block int, grams binary, counts binary")
+    shared = counted.groupBy("slot").applyInPandas(
+        _sum, "block int, grams binary, totals binary"
+    )
     return docs.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(
-        _score(words), "doc_id long, n_words long, known_pairs long, score double"
+        _score(words or 0), "doc_id long, n_words long, known_pairs long, score double"
     )
 
 

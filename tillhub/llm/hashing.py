@@ -54,11 +54,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+_POWERS: dict[int, np.ndarray] = {}  # of each base, as many as the longest slice so far needed
+
+
 def _powers(size: int, base: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    if len(_POWERS.get(base, ())) < size:
+        out = np.full(1 << max(21, size.bit_length()), base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.multiply.accumulate(out)
+    return _POWERS[base]
 
 
 @lru_cache(maxsize=2)
@@ -73,10 +77,9 @@ class ByteHashes:
     """Hashes of any byte range of a text slice, from one running sum."""
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
-        size = 1 << max(21, int(len(data) + 1).bit_length())
-        self._inverse = _powers(size, int(_INVERSE))
+        self._inverse = _powers(len(data) + 1, int(_INVERSE))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_values(fold_case)[data] * _powers(size, int(_BASE))[: len(data)], out=self._sums[1:])
+        np.cumsum(_byte_values(fold_case)[data] * _powers(len(data) + 1, int(_BASE))[: len(data)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])

@@ -2,8 +2,9 @@
 
 Similarity joins give groups of thousands of near copies. Testing all pairs
 of such a group would grow with its square, so `linked_groups` first tests
-each member against one member of its bucket, joins what links, and only then
-compares members of buckets whose parts are still separate.
+each member against one member of its bucket and joins what links, a few times
+with another member each time. Only members of buckets whose parts are then
+still separate are all compared, across those parts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tillhub.llm.storage import stored
 from tillhub.session import shared_root
 
+TURNS = 3
+
 
 def components(edges: DataFrame) -> DataFrame:
     """(id, root) of every id in the edges (a, b); linked ids share a root.
@@ -71,23 +74,25 @@ def linked_groups(
     tested = shared if marks else shared.where(may_link("first", "own"))
     links = stored(verify(tested.select(F.col("first.id").alias("a"), F.col("own.id").alias("b")).distinct()), "links")
 
-    roots = stored(components(links), "roots")
-    root = lambda name: roots.select(F.col("id").alias(f"{name}_id"), F.col("root").alias(f"{name}_root"))
-    larger = shared.where("more").withColumns({"own_id": F.col("own.id"), "first_id": F.col("first.id")})
-    placed = larger.join(root("own"), "own_id", "left").join(root("first"), "first_id", "left").select(
-        "key", "own", "first", F.coalesce("own_root", "own_id").alias("own_root"), F.coalesce("first_root", "first_id").alias("first_root")
-    )
-    apart = placed.where("own_root <> first_root").select("key").distinct()
-    placed = placed.join(apart, "key", "left_semi")
-    members = placed.select("key", "own.*", F.col("own_root").alias("root")).unionByName(
-        placed.select("key", "first.*", F.col("first_root").alias("root"))
-    ).distinct()
+    larger = shared.where("more")
+    members = stored(larger.select("key", "own.*").unionByName(larger.select("key", "first.*")).distinct(), "members")
     if marks:
-        members = stored(members, "members")
-        members = members.join(stored(marks(members.select("id").distinct()), "marks"), "id")
-    more = (
-        members.alias("x").join(members.alias("y"), F.expr("x.key = y.key AND x.root < y.root") & may_link("x", "y"))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    )
-    more = stored(verify(more), "links")
-    return roots if more.isEmpty() else components(links.unionByName(more))
+        members = stored(members.join(marks(members.select("id").distinct()), "id"), "members")
+    roots = stored(components(links), "roots")
+    for turn in range(TURNS + 1):
+        placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        apart = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
+        placed = stored(placed.join(apart, "key", "left_semi"), "apart")
+        if placed.isEmpty():
+            break
+        if turn < TURNS:
+            some = Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(turn)), "id")
+            some = some.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            row = F.struct(*placed.columns)
+            pairs = placed.select(F.first(row).over(some).alias("x"), row.alias("y")).where("x.root <> y.root").where(may_link("x", "y"))
+        else:
+            pairs = placed.alias("x").join(placed.alias("y"), F.expr("x.key = y.key AND x.root < y.root") & may_link("x", "y"))
+        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        links = links.unionByName(stored(verify(pairs), "links"))
+        roots = stored(components(links), "roots")
+    return roots

@@ -108,10 +108,11 @@ def test_polls_apply_in_any_order_and_match_replay(spark, tables_small):
     replay = meta.history_replay(listings, stored)
     times = [r[0] for r in listings.select("listed_at").distinct().collect()]
     random.Random(7).shuffle(times)
-    state = stored
+    summary = None
     for chunk in (times[:5], times[5:6], times[6:15], times[15:], times[3:9]):
-        polls = meta.poll_rows(listings.where(F.col("listed_at").isin(chunk)))
-        applied = meta.apply_polls(state, polls)
+        polled = meta.summarize_polls(meta.poll_rows(listings.where(F.col("listed_at").isin(chunk))))
+        merged = polled if summary is None else meta.merge_summaries(polled.unionByName(summary))
         # The test table is tiny: rebuild it from its rows to keep each plan short.
-        state = spark.createDataFrame(applied.collect(), applied.schema)
+        summary = spark.createDataFrame(merged.collect(), merged.schema)
+    state = meta.replayed(summary, stored)
     assert state.exceptAll(replay).count() == 0 and replay.exceptAll(state).count() == 0

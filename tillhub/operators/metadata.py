@@ -269,40 +269,11 @@ def summarize_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def apply_polls(state: DataFrame, polls: DataFrame) -> DataFrame:
-    """Apply polled listings (``poll_rows``) to a metadata table.
-
-    For every pair seen in the polls: attributes from the newest poll (unless
-    the table already holds a newer write), created_at = the earlier of the
-    stored first-seen time and the first poll, updated_at = the later of the
-    stored update and the last poll. Pairs not polled are kept unchanged,
-    repeats included. The rule is a merge of maxima and minima, so applying
-    polls in any grouping or order, or applying one again, gives the same
-    table; in time order it equals refreshing once per poll with the poll time
-    as run time.
-    """
-    summary = summarize_polls(polls)
-    seen = summary.select(*PAIR)
-    untouched = state.join(seen, PAIR, "left_anti").select(*META_COLUMNS)
-    prior = (
-        state.join(seen, PAIR, "left_semi")
-        .groupBy(*PAIR)
-        .agg(
-            F.min("created_at").alias("s_created"),
-            F.max("updated_at").alias("s_updated"),
-            F.max_by(F.struct(*ATTRIBUTES), "updated_at").alias("s_attrs"),
-        )
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per pair from those of several sets of polls, in any order."""
+    return summaries.groupBy(*PAIR).agg(
+        F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
-    merged = summary.join(prior, PAIR, "left")
-    poll_wins = F.col("s_updated").isNull() | (F.col("last_seen") >= F.col("s_updated"))
-    attrs = F.when(poll_wins, F.col("latest.a")).otherwise(F.col("s_attrs"))
-    updated = merged.select(
-        *PAIR,
-        attrs.alias("attrs"),
-        F.least("s_created", "first_seen").alias("created_at"),
-        F.greatest("s_updated", "last_seen").alias("updated_at"),
-    ).select(*PAIR, *[F.col(f"attrs.{a}").alias(a) for a in ATTRIBUTES], "created_at", "updated_at")
-    return updated.unionByName(untouched)
 
 
 def history_replay(
@@ -317,15 +288,18 @@ def history_replay(
     earliest stored created_at (else its first poll time) and updated_at = its
     last poll time; pairs never polled keep their stored rows.
     """
-    polls = poll_rows(listings, schema, meta_table)
-    summary = summarize_polls(polls)
+    return replayed(summarize_polls(poll_rows(listings, schema, meta_table)), stored)
+
+
+def replayed(summary: DataFrame, stored: DataFrame) -> DataFrame:
+    """The metadata table that the summarised polls make of the stored one."""
     seen = summary.select(*PAIR)
     untouched = stored.join(seen, PAIR, "left_anti").select(*META_COLUMNS)
     first_stored = stored.groupBy(*PAIR).agg(F.min("created_at").alias("s_created"))
-    replayed = summary.join(first_stored, PAIR, "left").select(
+    polled = summary.join(first_stored, PAIR, "left").select(
         *PAIR,
         *[F.col(f"latest.a.{a}").alias(a) for a in ATTRIBUTES],
         F.coalesce("s_created", "first_seen").alias("created_at"),
         F.col("last_seen").alias("updated_at"),
     )
-    return replayed.unionByName(untouched)
+    return polled.unionByName(untouched)

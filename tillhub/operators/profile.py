@@ -45,10 +45,17 @@ def column_null_counts(df: DataFrame) -> DataFrame:
     return one.select(F.inline(F.array(*entries)))
 
 
+def _of_every_column(df: DataFrame, figures: DataFrame) -> DataFrame:
+    """The figures of each column of df, 0 for columns without cells."""
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("column_name"))
+    found = names.join(figures, "column_name", "left")
+    return found.select("column_name", *(F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in figures.dtypes if c != "column_name"))
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: exact number of distinct values, plus one if any NULL."""
     values = _unpivot(df, df.columns).distinct()
-    return values.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return _of_every_column(df, values.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -66,11 +73,11 @@ def approx_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     are shuffled.
     """
     cells = _unpivot(df, df.columns)
-    return cells.groupBy("column_name").agg(
+    return _of_every_column(df, cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("value").isNull()).alias("null_count"),
         F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
-    )
+    ))
 
 
 def null_token_census(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

@@ -152,8 +152,12 @@ def quality_suite(df: DataFrame, columns: Sequence[str], on_failure: str = "cont
         )
     )
     if on_failure == "raise":
-        rows = report.collect()
-        if rows and rows[0]["verdict"] != "passed":
-            bad = [f"{r['check_name']}({r['column_name']})={r['status']}" for r in rows if r["status"] != "passed"]
-            raise QualityCheckFailed("quality checks did not pass: " + ", ".join(bad))
+        require_passed(report)
     return report
+
+
+def require_passed(report: DataFrame) -> None:
+    """Raise :class:`QualityCheckFailed` unless every check of the report passed."""
+    bad = [f"{r['check_name']}({r['column_name']})={r['status']}" for r in report.where("status <> 'passed'").collect()]
+    if bad:
+        raise QualityCheckFailed("quality checks did not pass: " + ", ".join(bad))

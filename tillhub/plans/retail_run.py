@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhub.operators.quality import quality_suite
+from tillhub.operators.quality import quality_suite, require_passed
 from tillhub.operators.transform import customer_transactions
 from tillhub.sources.csv import read_csv_text
 from tillhub.sources.hub import publish_parquet, read_published
@@ -46,13 +46,18 @@ def run_retail(
 ) -> RetailRun:
     """Run the monthly batch over the landed CSV files at ``landing``.
 
-    ``staging`` must be a fresh folder for this run. With
+    ``staging`` must be a fresh folder for this run: it gets the landed rows
+    (``landed``) and the check report (``quality``). With
     ``on_failure="raise"`` a failed check stops the run before anything is
-    stored; by default failures are reported and the run continues.
+    stored or published; by default failures are reported and the run continues.
     """
-    read_csv_text(spark, landing).write.mode("errorifexists").parquet(staging)
-    landed = spark.read.parquet(staging)
-    report = quality_suite(landed, list(key_columns), on_failure)
+    staging = staging.rstrip("/")
+    read_csv_text(spark, landing).write.mode("errorifexists").parquet(f"{staging}/landed")
+    landed = spark.read.parquet(f"{staging}/landed")
+    quality_suite(landed, list(key_columns)).write.parquet(f"{staging}/quality")
+    report = spark.read.parquet(f"{staging}/quality")
+    if on_failure == "raise":
+        require_passed(report)
     version = write_version(customer_transactions(landed), table_path)
     snap_rows, manifest = snapshot(spark, table_path, f"{snapshot_root.rstrip('/')}/version={version}")
     publish_parquet(read_version(spark, table_path, version), f"{hub.rstrip('/')}/customers")

@@ -250,8 +250,9 @@ def run_quarantine_bad_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     labeled = keys.label_bad_keys(_sales(spark, tables_dir))
     out = f"{new_work_dir(spark, 'quarantine')}/labeled"
-    labeled.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(out)
-    return spark.read.parquet(out).drop("accepted")
+    labeled = labeled.withColumn("accepted", F.col("reason").isNull())
+    labeled.write.partitionBy("accepted").parquet(out)
+    return spark.read.schema(labeled.schema).parquet(out).drop("accepted")
 
 
 QUARANTINE_BAD_KEYS_SQL = f"""

@@ -1,8 +1,7 @@
 """Text tables of a source database in the Spark catalog.
 
-A source table holds one ``varchar(width)`` column per CSV header. Spark
-enforces the width on write (counting characters), so an over-long value fails
-the load; the table created for that load is then dropped again, so a later
+A source table holds one ``varchar(width)`` column per CSV header. A value of
+more characters, trailing spaces included, fails the load; the table created for that load is then dropped again, so a later
 run does not mistake an empty table for a finished load.
 """
 
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhub.sources.csv import read_csv_text
@@ -50,6 +49,14 @@ def append_by_name(df: DataFrame, database: str, table: str) -> None:
     df.select([F.col(f"`{c}`") for c in target]).write.insertInto(qualified(database, table))
 
 
+def _within(column: str, width: int) -> Column:
+    """The column as text; a longer value is an error, where Spark's own check
+    would cut trailing spaces."""
+    text = F.col(f"`{column}`").cast("string")
+    error = F.raise_error(F.lit(f"a value of {column} is longer than {width} characters"))
+    return F.when(F.char_length(text) > width, error.cast("string")).otherwise(text).alias(column)
+
+
 def load_text_table(df: DataFrame, database: str, table: str, width: int = 255) -> None:
     """Create ``database.table`` as text columns and load ``df`` into it.
 
@@ -60,7 +67,7 @@ def load_text_table(df: DataFrame, database: str, table: str, width: int = 255)
     create_database(spark, database)
     create_text_table(spark, database, table, df.columns, width)
     try:
-        append_by_name(df.select([F.col(f"`{c}`").cast("string") for c in df.columns]), database, table)
+        append_by_name(df.select([_within(c, width) for c in df.columns]), database, table)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
         raise

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhub.operators import metadata as meta
 from tillhub.sources.versions import complete_versions, read_latest, write_version
-from tillhub.streaming.files import with_trigger
+from tillhub.streaming.files import MAX_FILE_AGE, with_trigger
 
 LISTING_SCHEMA = (
     "listed_at timestamp, table_schema string, table_name string, column_name string, "
@@ -31,21 +31,31 @@ def start_metadata_refresh(
     """Apply landed Parquet listings to the versioned metadata table at ``table_path``.
 
     The first version is ``initial`` (written once, if the table has no
-    complete version yet). Each micro-batch applies its polls with
-    :func:`meta.apply_polls` to the latest version and writes the next one.
-    The merge is order-independent and idempotent, so restarts, replayed
-    batches and late polls leave the same table. No row is ever deleted.
+    complete version yet). The rows from before the first poll stay in
+    ``<table_path>_initial``; ``<table_path>_polls`` holds each column's latest
+    polled attributes with its first and last poll time. Each micro-batch
+    merges its polls into that summary and derives the next version from both,
+    so the table equals a replay of all polls in time order, whatever their
+    order of arrival, and restarts and replayed batches change nothing. No row
+    is ever deleted.
     """
+    table_path = table_path.rstrip("/")
+    before, summary = f"{table_path}_initial", f"{table_path}_polls"
     if not complete_versions(spark, table_path):
         write_version(initial.select(*meta.META_COLUMNS), table_path)
-    reader = spark.readStream.schema(LISTING_SCHEMA)
+    if not complete_versions(spark, before):
+        write_version(read_latest(spark, table_path), before)
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(LISTING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     listings = reader.parquet(polls_dir)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        current = read_latest(spark, table_path)
-        write_version(meta.apply_polls(current, meta.poll_rows(batch, schema, meta_table)), table_path)
+        polled = meta.summarize_polls(meta.poll_rows(batch, schema, meta_table))
+        if complete_versions(spark, summary):
+            polled = meta.merge_summaries(polled.unionByName(read_latest(spark, summary)))
+        write_version(polled, summary)
+        write_version(meta.replayed(read_latest(spark, summary), read_latest(spark, before)), table_path)
 
     writer = listings.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()

@@ -57,24 +57,24 @@ class PieceCodec:
 
     def search(self, text: str) -> Iterator[int]:
         """The ids of the best pieces of one stretch of text."""
-        pieces, size = self._pieces, len(text)
+        look_up, size, lowest = self._pieces.get, len(text), -float("inf")
         best, back = {0: 0.0}, {}  # by boundary: score; start and id of the last piece
         done = 0
         for start in range(size):
             score = best.pop(start)
             found = False
             for end in range(start + 1, size + 1):
-                part = text[start:end]
-                if part not in pieces:
-                    break
-                if (piece := pieces[part]) is not None:
-                    found |= end == start + 1
+                piece = look_up(text[start:end], "")
+                if piece:
+                    found = found or end == start + 1
                     total = score + piece[1]
-                    if end not in best or total > best[end]:
+                    if total > best.get(end, lowest):
                         best[end], back[end] = total, (start, piece[0])
+                elif piece == "":  # no piece begins like this
+                    break
             if not found:
                 total = score + self._unknown
-                if start + 1 not in best or total > best[start + 1]:
+                if total > best.get(start + 1, lowest):
                     best[start + 1], back[start + 1] = total, (start, -1)
             if start % CHECK_EVERY == CHECK_EVERY - 1 or start == size - 1:
                 open_ends = set(best)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhub.llm.storage import stored
 from tillhub.session import shared_root
 
-TURNS = 3
+TURNS = 6
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -75,9 +75,8 @@ def linked_groups(
     links = stored(verify(tested.select(F.col("first.id").alias("a"), F.col("own.id").alias("b")).distinct()), "links")
 
     larger = shared.where("more")
-    members = stored(larger.select("key", "own.*").unionByName(larger.select("key", "first.*")).distinct(), "members")
-    if marks:
-        members = stored(members.join(marks(members.select("id").distinct()), "id"), "members")
+    members = larger.select("key", "own.*").unionByName(larger.select("key", "first.*")).distinct()
+    marked = not marks
     roots = stored(components(links), "roots")
     for turn in range(TURNS + 1):
         placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -85,6 +84,10 @@ def linked_groups(
         placed = stored(placed.join(apart, "key", "left_semi"), "apart")
         if placed.isEmpty():
             break
+        if not marked:
+            placed = stored(placed.join(marks(placed.select("id").distinct()), "id"), "marked")
+            marked = True
+        members = placed.drop("root")  # the parts of all other buckets are joined
         if turn < TURNS:
             some = Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(turn)), "id")
             some = some.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhub.llm.storage import stored
 from tillhub.session import shared_root
 
-TURNS = 6
+TURNS = 3
 
 
 def components(edges: DataFrame) -> DataFrame:

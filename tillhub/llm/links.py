@@ -2,9 +2,9 @@
 
 Similarity joins give groups of thousands of near copies. Testing all pairs
 of such a group would grow with its square, so `linked_groups` first tests
-each member against one member of its bucket and joins what links, a few times
-with another member each time. Only members of buckets whose parts are then
-still separate are all compared, across those parts.
+each member against one member of its bucket and joins what links, and then
+against the few members of a random block. Only members of larger buckets
+whose parts are then still separate are all compared, across those parts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillhub.llm.storage import stored
 from tillhub.session import shared_root
 
-TURNS = 3
+BLOCK = 32
+TILE = 512
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -55,7 +56,9 @@ def linked_groups(
 ) -> DataFrame:
     """(id, root) of every id that links with another one.
 
-    bucketed: rows (key, id, ...); any two ids that link share a key.
+    bucketed: rows (key, id, ...); any two ids that link share a key. A column
+    `earlier` may list other keys of the id: two ids that share one of those
+    need not be compared under this key.
     verify: keeps of candidate pairs (a, b) those that link.
     may_link: a cheap test of two aliases that is true for every pair that
     links. It uses the other columns of `bucketed` or, if `marks` is given,
@@ -64,38 +67,58 @@ def linked_groups(
     own = [c for c in bucketed.columns if c != "key"]
     in_key = Window.partitionBy("key").orderBy("id")
     so_far = in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shared = stored(
-        bucketed.select(
-            "key", F.struct(*own).alias("own"), F.first(F.struct(*own)).over(so_far).alias("first"),
-            (F.coalesce(F.lag("id", 2).over(in_key), F.lead("id").over(in_key)).isNotNull()).alias("more"),
-        ).where("first.id <> own.id"),
-        "buckets",
-    )
-    tested = shared if marks else shared.where(may_link("first", "own"))
-    links = stored(verify(tested.select(F.col("first.id").alias("a"), F.col("own.id").alias("b")).distinct()), "links")
-
-    larger = shared.where("more")
-    members = larger.select("key", "own.*").unionByName(larger.select("key", "first.*")).distinct()
-    marked = not marks
+    near = lambda distance: F.lag("id", distance).over(in_key).isNotNull()
+    placed = bucketed.select(
+        "key", *own, F.struct(*own).alias("own"), F.first(F.struct(*own)).over(so_far).alias("first"),
+        (near(1) | near(-1)).alias("shared"), (near(2) | near(-2) | (near(1) & near(-1))).alias("larger"),
+    ).where("shared")
+    tested = F.col("first.id") != F.col("id")
+    buckets = stored(placed.select(
+        "key", *own, "larger", F.when(tested if marks else tested & may_link("first", "own"), F.col("first.id")).alias("first")
+    ), "buckets")
+    pairs = buckets.where("first IS NOT NULL").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(verify(pairs), "links")
     roots = stored(components(links), "roots")
-    for turn in range(TURNS + 1):
-        placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        apart = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
-        placed = stored(placed.join(apart, "key", "left_semi"), "apart")
-        if placed.isEmpty():
+
+    members = buckets.where("larger").select("key", *own)
+    for last in (False, True):
+        members = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        apart = members.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("size"))
+        members = stored(members.join(apart.where("a <> b").select("key", "size"), "key"), "apart")
+        if members.isEmpty():
             break
-        if not marked:
-            placed = stored(placed.join(marks(placed.select("id").distinct()), "id"), "marked")
-            marked = True
-        members = placed.drop("root")  # the parts of all other buckets are joined
-        if turn < TURNS:
-            some = Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(turn)), "id")
-            some = some.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            row = F.struct(*placed.columns)
-            pairs = placed.select(F.first(row).over(some).alias("x"), row.alias("y")).where("x.root <> y.root").where(may_link("x", "y"))
-        else:
-            pairs = placed.alias("x").join(placed.alias("y"), F.expr("x.key = y.key AND x.root < y.root") & may_link("x", "y"))
-        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        if marks:
+            members = stored(members.join(marks(members.select("id").distinct()), "id"), "marked")
+            marks = None
+        pairs = _pairs_of_tiles(members, may_link) if last else _pairs_of_blocks(members, may_link)
         links = links.unionByName(stored(verify(pairs), "links"))
         roots = stored(components(links), "roots")
+        members = members.where(F.col("size") > BLOCK).drop("root", "size")  # all others are compared
     return roots
+
+
+def _pairs(members: DataFrame, together: list[str], test: Column) -> DataFrame:
+    same = " AND ".join(f"x.{c} = y.{c}" for c in ["key", *together])
+    pairs = members.alias("x").join(members.alias("y"), F.expr(f"{same} AND x.id < y.id AND x.root <> y.root") & test)
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
+def _first_key(members: DataFrame) -> Column:
+    return F.expr("NOT arrays_overlap(x.earlier, y.earlier)" if "earlier" in members.columns else "true")
+
+
+def _pairs_of_blocks(members: DataFrame, may_link: Callable[[str, str], Column]) -> DataFrame:
+    """Pairs within random blocks of about BLOCK members; smaller buckets are one block."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+    return _pairs(dealt, ["block"], may_link("x", "y") & ((F.col("x.size") > BLOCK) | _first_key(members)))
+
+
+def _pairs_of_tiles(members: DataFrame, may_link: Callable[[str, str], Column]) -> DataFrame:
+    """All pairs of each bucket. Large buckets are cut into tiles of about TILE
+    members, and each two tiles meet by themselves, so no task gets a whole bucket."""
+    tiles = F.ceil(F.col("size") / TILE)
+    dealt = members.withColumn("tile", F.pmod(F.xxhash64("id"), tiles)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    dealt = dealt.withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
+    once = F.expr("x.low = x.high OR x.tile <> y.tile")
+    return _pairs(dealt, ["low", "high"], once & may_link("x", "y") & _first_key(members))

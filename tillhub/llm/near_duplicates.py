@@ -105,12 +105,12 @@ def _keys(size: int, percent: int):
     return run
 
 
-def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def bitmaps(hashes: np.ndarray, sizes: np.ndarray, bits: int = BITMAP_BITS) -> np.ndarray:
     """One row of 64-bit words per set; a bit is the parity of the hashes that fall on it."""
-    bit = (mix(hashes) % np.uint64(BITMAP_BITS)).astype(np.int64)
+    bit = (mix(hashes) % np.uint64(bits)).astype(np.int64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    odd = np.bincount(owner * BITMAP_BITS + bit, minlength=len(sizes) * BITMAP_BITS) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(len(sizes), -1), axis=1).view(np.int64)
+    odd = np.bincount(owner * bits + bit, minlength=len(sizes) * bits) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(len(sizes), bits), axis=1).view(np.int64)
 
 
 def overlaps(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -126,7 +126,7 @@ def _linked(size: int, percent: int):
         for rows in text_slices(batches, "text_a"):
             a, b = (shingle_sets(rows.column(c), size) for c in ("text_a", "text_b"))
             total = a[1] + b[1]
-            apart = np.bitwise_count((_bitmaps(*a) ^ _bitmaps(*b)).view(np.uint64)).sum(axis=1, dtype=np.int64)
+            apart = np.bitwise_count((bitmaps(*a) ^ bitmaps(*b)).view(np.uint64)).sum(axis=1, dtype=np.int64)
             able = (total - apart) * (100 + percent) >= 2 * percent * total
             cut = lambda x: (x[0][np.repeat(able, x[1])], x[1][able])
             common = np.zeros(len(total), np.int64)
@@ -142,7 +142,7 @@ def _marks(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             hashes, sizes = shingle_sets(rows.column("text"), size)
-            maps = _bitmaps(hashes, sizes)
+            maps = bitmaps(hashes, sizes)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(sizes), *(pa.array(np.ascontiguousarray(maps[:, i])) for i in range(words))],
                 ["id", "n", *(f"bits{i}" for i in range(words))],

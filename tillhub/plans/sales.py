@@ -15,7 +15,7 @@ from tillhub.functions.nulls import NULL_TOKENS
 from tillhub.operators import keys, landing, profile, quality, transform
 from tillhub.session import new_work_dir, read_table
 from tillhub.sources.csv import normalize_nulls
-from tillhub.sources.versions import read_latest, write_version
+from tillhub.sources.versions import complete_versions, read_latest, write_version
 
 # Columns of a landed retail-sales file, in file order.
 SALES_COLUMNS = (
@@ -265,20 +265,23 @@ LEFT JOIN (SELECT transaction_id, COUNT(*) AS n FROM sales_rows
 """
 
 
-def run_transaction_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all landed rows into a hub table keyed by sale id, newest landing wins.
+def merge_sales(spark: SparkSession, landed_rows: DataFrame, landed_files: DataFrame, table: str) -> DataFrame:
+    """Merge landed rows into the stored table keyed by sale id, newest landing wins.
 
-    The merged table is stored as a new version of a versioned table; rows
-    without a sale id are set aside in their own folder. Re-merging the same
-    rows into the stored version gives the same rows (checked by the tests).
+    The result is a new version of the table at ``table``, which is started if
+    it has none. Rows without a sale id are set aside in a folder of their own.
+    Merging the same rows again gives the same rows.
     """
-    sales = _sales(spark, tables_dir)
+    landed_rows.where(F.col("transaction_id").isNull()).write.parquet(f"{new_work_dir(spark, 'merge')}/set_aside")
+    stored = read_latest(spark, table) if complete_versions(spark, table) else None
+    write_version(keys.merge_landed(stored, landed_rows, landed_files), table)
+    return read_latest(spark, table)
+
+
+def run_transaction_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all landed rows into a hub table of its own."""
     landed = read_table(spark, tables_dir, "landed_files")
-    work = new_work_dir(spark, "upsert")
-    sales.where(F.col("transaction_id").isNull()).write.parquet(f"{work}/set_aside")
-    merged = keys.newest_per_key(sales, landed)
-    write_version(merged, f"{work}/hub")
-    return read_latest(spark, f"{work}/hub")
+    return merge_sales(spark, _sales(spark, tables_dir), landed, f"{new_work_dir(spark, 'upsert')}/hub")
 
 
 TRANSACTION_UPSERT_SQL = f"""

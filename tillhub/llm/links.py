@@ -5,6 +5,10 @@ of such a group would grow with its square, so `linked_groups` first tests
 each member against one member of its bucket and joins what links, and then
 against the few members of a random block. Only members of larger buckets
 whose parts are then still separate are all compared, across those parts.
+
+`later_links` tells which rows link directly with an earlier one. A group need
+not link throughout, so its rows are tested until each has an earlier link or
+no candidate is left.
 """
 
 from __future__ import annotations
@@ -64,6 +68,17 @@ def linked_groups(
     links. It uses the other columns of `bucketed` or, if `marks` is given,
     the columns that it returns for some ids, one row each.
     """
+    return _linked_groups(bucketed, verify, may_link, marks)[0]
+
+
+def _linked_groups(
+    bucketed: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[str, str], Column],
+    marks: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The groups, the links (a, b) that were found for them, and the rows of
+    `bucketed` that share their key."""
     own = [c for c in bucketed.columns if c != "key"]
     in_key = Window.partitionBy("key").orderBy("id")
     so_far = in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -94,7 +109,67 @@ def linked_groups(
         links = links.unionByName(stored(verify(pairs), "links"))
         roots = stored(components(links), "roots")
         members = members.where(F.col("size") > BLOCK).drop("root", "size")  # all others are compared
-    return roots
+    return roots, links, buckets
+
+
+def later_links(
+    bucketed: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[str, str], Column],
+    order: DataFrame,
+) -> DataFrame:
+    """(id) of every id that links directly with an earlier one.
+
+    order: (id, position) of every id, no position twice. The others are as in
+    `linked_groups`, without marks.
+    """
+    roots, links, buckets = _linked_groups(bucketed, verify, may_link)
+    members = roots.join(order, "id")
+    groups = members.groupBy("root").agg(F.min(F.struct("position", "id")).alias("start"), F.count("*").alias("members"))
+    members = stored(members.join(groups, "root").select("id", "position", "root", "members", F.col("start.id").alias("start")), "members")
+
+    side = lambda name: members.select(F.col("id").alias(name), F.col("position").alias(f"position_{name}"))
+    later = F.when(F.col("position_a") > F.col("position_b"), F.col("a")).otherwise(F.col("b"))
+    found = stored(links.join(side("a"), "a").join(side("b"), "b").select(later.alias("id")).distinct(), "later")
+
+    undecided = stored(members.where("id <> start").join(found, "id", "left_anti"), "undecided")
+    if undecided.isEmpty():
+        return found
+    starts = undecided.select(F.col("start").alias("a"), F.col("id").alias("b"))
+    more = stored(verify(starts.union(_earlier_in_blocks(undecided, members)).distinct()).select(F.col("b").alias("id")).distinct(), "later")
+    found = found.union(more)
+
+    large = F.col("members") > BLOCK  # smaller groups are one block
+    undecided = stored(undecided.where(large).join(more, "id", "left_anti"), "undecided")
+    if undecided.isEmpty():
+        return found
+    own = [c for c in bucketed.columns if c != "key"]
+    placed = buckets.where("larger").select("key", *own).dropDuplicates(["key", "id"]).join(members.where(large).select("id", "position", "root"), "id")
+    return found.union(verify(_earlier_in_tiles(undecided, placed, may_link)).select(F.col("b").alias("id")).distinct())
+
+
+def _earlier_in_blocks(undecided: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of an earlier id (a) and an undecided one (b) within random blocks
+    of about BLOCK members of a group."""
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)).alias("block")
+    x, y = (rows.select("root", "id", "position", block) for rows in (undecided, members))
+    same = F.expr("x.root = y.root AND x.block = y.block AND x.position > y.position")
+    return x.alias("x").join(y.alias("y"), same).select(F.col("y.id").alias("a"), F.col("x.id").alias("b"))
+
+
+def _earlier_in_tiles(undecided: DataFrame, placed: DataFrame, may_link: Callable[[str, str], Column]) -> DataFrame:
+    """Pairs of every earlier id (a) and undecided one (b) of a group that share
+    a key. Tiles of about TILE ids of both kinds meet by themselves."""
+    placed = placed.join(undecided.select("id", F.lit(True).alias("open")), "id", "left")
+    sizes = placed.groupBy("key", "root").agg(F.count("*").alias("size"), F.count("open").alias("n_open")).where("n_open > 0")
+    placed = stored(placed.join(sizes, ["key", "root"]), "placed")
+    tile = lambda size: F.pmod(F.xxhash64("id"), F.ceil(F.col(size) / TILE))
+    every = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / TILE) - 1))
+    x = placed.where("open").withColumn("tile", tile("n_open")).withColumn("other", every("size"))
+    y = placed.withColumn("other", tile("size")).withColumn("tile", every("n_open"))
+    same = F.expr("x.key = y.key AND x.root = y.root AND x.tile = y.tile AND x.other = y.other AND x.position > y.position")
+    pairs = x.alias("x").join(y.alias("y"), same & may_link("x", "y") & _first_key(placed))
+    return pairs.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct()
 
 
 def _pairs(members: DataFrame, together: list[str], test: Column) -> DataFrame:

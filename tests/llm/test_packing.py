@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, prose
+from tillhub.llm import packing
 from tillhub.llm.packing import pack_documents
 
 
@@ -41,6 +42,21 @@ def test_windows_hold_every_token_once(spark, definition):
         assert own[0].context & (own[0].context - 1) == 0
 
 
+def test_step_groups_of_all_tasks_hold_equal_tokens(spark, definition, monkeypatch):
+    monkeypatch.setattr(packing, "STEP_TOKENS", 1 << 12)
+    rng = random.Random(5)
+    rows = [(i, prose(rng, rng.choice([40, 300, 900, 5000]))) for i in range(80)]
+    found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), definition).collect()
+    assert len({r.sequence_id >> packing.TASK_BITS for r in found}) == 4
+    tokens = defaultdict(lambda: defaultdict(int))
+    for row in found:
+        tokens[row.context][row.step_group] += row.length
+    for groups in tokens.values():
+        last = max(groups)
+        assert [groups[i] for i in range(last)] == [1 << 12] * last and 0 < groups[last] <= 1 << 12
+    assert max(tokens[2048]) > 4
+
+
 def test_no_rows_and_null_ids(spark, definition):
     schema = "doc_id long, text string"
     assert pack_documents(spark.createDataFrame([], schema), definition).collect() == []

@@ -19,14 +19,16 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhub.llm.hashing import text_slices
+from tillhub.llm.storage import stored
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
 POOL_TOKENS = 1 << 20
+TASK_BITS = 33
 
 #: How byte-level vocabularies of this family split text before merging bytes:
 #: contractions, letters, digits and other signs, each with a leading space.
@@ -114,12 +116,12 @@ def _cut_to_powers(pieces: list[tuple[int, int, int]]) -> Iterator[tuple[int, li
 def _pack(definition: str, end_id: int, tiers: Sequence[int]):
     longest = max(tiers)
     end = np.array([end_id], "<u4").tobytes()
-    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_group"]
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "number"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, packer = byte_encoding(definition), Packer(tiers)
         context = TaskContext.get()
-        first = (context.partitionId() if context else 0) << 33
+        first = (context.partitionId() if context else 0) << TASK_BITS
         made, in_tier = 0, {}
         ids: dict[int, tuple[int | None, int, bytes, int]] = {}  # id, first kept token, kept tokens, token number
         documents, rows = 0, []
@@ -128,11 +130,10 @@ def _pack(definition: str, end_id: int, tiers: Sequence[int]):
             nonlocal made
             offset, number = 0, in_tier.get(tier, 0)
             in_tier[tier] = number + 1
-            group = number * tier // STEP_TOKENS
             for document, start, length in pieces:
                 doc_id, kept, data, total = ids[document]
                 part = data[4 * (start - kept) : 4 * (start - kept + length)]
-                rows.append((doc_id, start, length, part, total, first + made, offset, tier, group))
+                rows.append((doc_id, start, length, part, total, first + made, offset, tier, number))
                 offset += length
             made += 1
 
@@ -173,6 +174,35 @@ def _pack(definition: str, end_id: int, tiers: Sequence[int]):
     return run
 
 
+def _pieces(
+    documents: DataFrame,
+    definition: str,
+    end_id: int = 1,
+    tiers: Sequence[int] = TIERS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The pieces of all windows, each with its window's `number` among those
+    of its task and context."""
+    docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    schema = (
+        "doc_id long, start long, length long, ids binary, doc_tokens long, "
+        "sequence_id long, offset long, context long, number long"
+    )
+    return docs.mapInArrow(_pack(definition, end_id, tiers), schema)
+
+
+def _with_step_groups(pieces: DataFrame) -> DataFrame:
+    """Count the windows of each context on from task to task, and replace
+    `number` by the step group that follows from it."""
+    pieces = stored(pieces.withColumn("task", F.shiftright("sequence_id", TASK_BITS)), "pieces")
+    before = Window.partitionBy("context").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy("context", "task").agg((F.max("number") + 1).alias("n"))
+    firsts = counts.select("context", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    group = F.expr(f"(first + number) * context div {STEP_TOKENS}")
+    return pieces.join(F.broadcast(firsts), ["context", "task"]).withColumn("step_group", group).drop("task", "number", "first")
+
+
 def pack_documents(
     documents: DataFrame,
     definition: str,
@@ -187,19 +217,16 @@ def pack_documents(
     two. One row per piece: doc_id, start (tokens of its document before it),
     length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id,
     offset (place in the window), context (the window's size) and step_group
-    (windows of one context and group hold STEP_TOKENS tokens together).
+    (windows of one context and group hold STEP_TOKENS tokens together, fewer
+    only in the last group of a context).
 
     Every window is full: the last ones of a task are cut to powers of two.
     Null and empty texts give the end token alone. Repeated rows are packed
     once each, null ids too. Each task packs its own rows as they stream by,
     holding about POOL_TOKENS tokens.
     """
-    docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    schema = (
-        "doc_id long, start long, length long, ids binary, doc_tokens long, "
-        "sequence_id long, offset long, context long, step_group long"
-    )
-    return docs.mapInArrow(_pack(definition, end_id, tiers), schema)
+    pieces = _with_step_groups(_pieces(documents, definition, end_id, tiers, id_column, text_column))
+    return pieces.select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_group")
 
 
 def packed_windows(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -207,8 +234,8 @@ def packed_windows(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     of each piece's ids in place of the ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     definition = Path(folder, "byte_bpe_50k.json").read_text(encoding="utf-8")
-    pieces = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), definition)
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
-        "context", "step_group",
+    pieces = _pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"), definition)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return _with_step_groups(checked).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step_group"
     )

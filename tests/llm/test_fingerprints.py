@@ -31,6 +31,14 @@ def test_likeness_follows_shared_text(spark):
     assert near[0] == 1 and near[1] > 0.85 and 0.3 < near[2] < 0.8 and near[3] < 0.3
 
 
+def test_likeness_of_long_repetitive_texts(spark):
+    texts = ["word " * 40000, "word " * 30000 + "other " * 10000]
+    own = fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"])
+    a, b = (r.fingerprint for r in own.orderBy("doc_id").collect())
+    near = spark.createDataFrame([(a, b)], "a array<long>, b array<long>").select(likeness(F.col("a"), F.col("b"))).first()[0]
+    assert abs(near - 3 / 10**0.5) < 0.01  # 30,000 and 10,000 uses of two pairs against 40,000 of the first
+
+
 def test_edited_texts(spark, work_dir, monkeypatch):
     rng = random.Random(2)
     texts = list(ODD_TEXTS) + ["\n\n", "a\nb\nc\nd", "ab\n"] + ["\n".join(prose(rng, 9) for _ in range(rng.randrange(1, 9))) for _ in range(40)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 EQUAL_LANES = 3
 PAIR_LANES = 128
 EQUAL_BITS = 40
-PAIR_BITS = 16
+PAIR_BITS = 32
 GROUP_ROWS = 2000
 
 

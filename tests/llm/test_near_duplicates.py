@@ -4,16 +4,18 @@ import re
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, edited, prose
-from tillhub.llm.near_duplicates import near_duplicates
+from tillhub.llm.near_duplicates import near_duplicate_links, near_duplicates
 
 FOLD = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 
 
+def run_set(text, words):
+    found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(FOLD))
+    return frozenset(tuple(found[i : i + words]) for i in range(max(1, len(found) - words + 1))) if found else frozenset()
+
+
 def brute_force(rows, words, percent):
-    sets = []
-    for _, text in rows:
-        found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(FOLD))
-        sets.append({tuple(found[i : i + words]) for i in range(max(1, len(found) - words + 1))} if found else set())
+    sets = [run_set(text, words) for _, text in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j in range(i):
@@ -45,6 +47,25 @@ def test_groups_equal_those_of_all_pairs(spark, words, percent):
     assert sorted(map(tuple, found)) == brute_force(rows, words, percent)
 
 
+def test_links_equal_those_of_all_pairs(spark):
+    rng = random.Random(3)
+    texts = list(ODD_TEXTS)
+    for size in (60, 200):
+        base = prose(rng, size)
+        texts += [base, base.upper()] + [edited(rng, base, rng.randrange(1, 2 + size // 40)) for _ in range(20)]
+    rows = list(enumerate(texts))
+    documents = {}
+    for doc_id, text in rows:
+        documents.setdefault(run_set(text, 3), []).append(doc_id)
+    documents.pop(frozenset())
+    expected = [
+        (x[0], y[0], len(x), len(y)) for a, x in documents.items() for b, y in documents.items()
+        if x[0] < y[0] and 100 * len(a & b) >= 80 * len(a | b)
+    ]
+    found = near_duplicate_links(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 3, 80).collect()
+    assert len(expected) > 50 and sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_null_ids_repeated_ids_and_no_rows(spark):
     schema = "doc_id long, text string"
     text, other = prose(random.Random(1), 50), prose(random.Random(2), 50)

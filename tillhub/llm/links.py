@@ -112,6 +112,22 @@ def _linked_groups(
     return roots, links, buckets
 
 
+def all_links(
+    bucketed: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[str, str], Column],
+    marks: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """(a, b) of every two ids that link, each pair once. The arguments are
+    those of `linked_groups`, whose groups limit which ids are compared."""
+    roots, _, buckets = _linked_groups(bucketed, verify, may_link, marks)
+    own = [c for c in bucketed.columns if c != "key"]
+    placed = buckets.select("key", *own).dropDuplicates(["key", "id"]).join(roots, "id").withColumn("position", F.col("id"))
+    if marks:
+        placed = placed.join(stored(marks(roots.select("id")), "marked"), "id")
+    return verify(_earlier_in_tiles(roots, placed, may_link))
+
+
 def later_links(
     bucketed: DataFrame,
     verify: Callable[[DataFrame], DataFrame],

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhub.llm.hashing import HASH_BITS, mix, shingle_sets, sums, text_slices
-from tillhub.llm.links import linked_groups
+from tillhub.llm.links import all_links, linked_groups
 from tillhub.llm.lookup import split_by_ids
 from tillhub.llm.storage import stored
 
@@ -159,21 +159,9 @@ def _overlap_bound(percent: int):
     return may_link
 
 
-def near_duplicates(
-    documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Group documents that link directly or through others.
-
-    Two documents link when their sets of `words`-word runs have a Jaccard
-    similarity of at least `percent` / 100 (67 to 100). Words are runs of
-    bytes other than ASCII white space, A-Z folded; a text of fewer words is
-    one run. Returns per row: doc_id, n_shingles (set size) and component_id,
-    the smallest id of its group, its own if it links with nothing.
-
-    Null, empty and blank texts have no runs and link with nothing. Rows with
-    a null id take no part in links and have a null component_id. Repeated
-    rows stay and share a group. Other columns are ignored.
-    """
+def _similarity_join(documents: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, tuple]:
+    """The set of runs of every row, the smallest document of each set, and
+    what `links` needs to join the sets."""
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     sets = stored(docs.mapInArrow(_describe(words), "doc_id long, text_hash long, n_shingles long, set_id long"), "sets")
@@ -195,7 +183,26 @@ def near_duplicates(
         return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(words, percent), "a long, b long")
 
     run, schema = _marks(words)
-    roots = linked_groups(keys, verify, _overlap_bound(percent), lambda ids: texts(ids).mapInArrow(run, schema))
+    return sets, owners, (keys, verify, _overlap_bound(percent), lambda ids: texts(ids).mapInArrow(run, schema))
+
+
+def near_duplicates(
+    documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Group documents that link directly or through others.
+
+    Two documents link when their sets of `words`-word runs have a Jaccard
+    similarity of at least `percent` / 100 (67 to 100). Words are runs of
+    bytes other than ASCII white space, A-Z folded; a text of fewer words is
+    one run. Returns per row: doc_id, n_shingles (set size) and component_id,
+    the smallest id of its group, its own if it links with nothing.
+
+    Null, empty and blank texts have no runs and link with nothing. Rows with
+    a null id take no part in links and have a null component_id. Repeated
+    rows stay and share a group. Other columns are ignored.
+    """
+    sets, owners, join = _similarity_join(documents, words, percent, id_column, text_column)
+    roots = linked_groups(*join)
 
     placed = owners.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -205,6 +212,28 @@ def near_duplicates(
     )
 
 
+def near_duplicate_links(
+    documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Every link between documents whose sets of runs differ.
+
+    Links are those of `near_duplicates`. Documents with equal sets link with
+    the same others, so each set stands for its documents: doc_a and doc_b are
+    the smallest ids of two sets that link, doc_a below doc_b or equal if one
+    id has both texts, and rows_a and rows_b tell how many rows have each set.
+    A group in which all sets link gives as many links as it has pairs.
+    """
+    sets, owners, join = _similarity_join(documents, words, percent, id_column, text_column)
+    rows = sets.where("doc_id IS NOT NULL").groupBy(F.col("set_id").alias("id")).agg(F.count("*").alias("rows"))
+    known = owners.select("id", "doc_id").join(rows, "id")
+    side = lambda name: known.select(F.col("id").alias(name), F.struct("doc_id", "rows").alias(f"of_{name}"))
+    both = all_links(*join).join(side("a"), "a").join(side("b"), "b")
+    low, high = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
+    return both.select(
+        low["doc_id"].alias("doc_a"), high["doc_id"].alias("doc_b"), low["rows"].alias("rows_a"), high["rows"].alias("rows_b")
+    )
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90)

@@ -57,6 +57,7 @@ def linked_groups(
     verify: Callable[[DataFrame], DataFrame],
     may_link: Callable[[str, str], Column],
     marks: Callable[[DataFrame], DataFrame] | None = None,
+    recomputed: bool = False,
 ) -> DataFrame:
     """(id, root) of every id that links with another one.
 
@@ -67,8 +68,31 @@ def linked_groups(
     may_link: a cheap test of two aliases that is true for every pair that
     links. It uses the other columns of `bucketed` or, if `marks` is given,
     the columns that it returns for some ids, one row each.
+    recomputed: `bucketed` has no id twice under a key and costs little to
+    compute again, so that keys of very many ids can be spread over tasks.
     """
-    return _linked_groups(bucketed, verify, may_link, marks)[0]
+    return _linked_groups(bucketed, verify, may_link, marks, recomputed)[0]
+
+
+def _placed_in_parts(bucketed: DataFrame) -> DataFrame:
+    """Rows that share their key, each with the key's smallest id. Joining that
+    id back lets adaptive execution split the rows of a frequent key."""
+    firsts = bucketed.groupBy("key").agg(F.min("id").alias("smallest"), F.count("*").alias("size")).where("size > 1")
+    return bucketed.join(firsts, "key").select(
+        "key", "id", F.struct("id").alias("own"), F.struct(F.col("smallest").alias("id")).alias("first"), (F.col("size") > 2).alias("larger")
+    )
+
+
+def _placed_in_order(bucketed: DataFrame) -> DataFrame:
+    """Rows that share their key, each with the row of the key's smallest id."""
+    own = [c for c in bucketed.columns if c != "key"]
+    in_key = Window.partitionBy("key").orderBy("id")
+    so_far = in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = lambda distance: F.lag("id", distance).over(in_key).isNotNull()
+    return bucketed.select(
+        "key", *own, F.struct(*own).alias("own"), F.first(F.struct(*own)).over(so_far).alias("first"),
+        (near(1) | near(-1)).alias("shared"), (near(2) | near(-2) | (near(1) & near(-1))).alias("larger"),
+    ).where("shared")
 
 
 def _linked_groups(
@@ -76,17 +100,12 @@ def _linked_groups(
     verify: Callable[[DataFrame], DataFrame],
     may_link: Callable[[str, str], Column],
     marks: Callable[[DataFrame], DataFrame] | None = None,
+    recomputed: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The groups, the links (a, b) that were found for them, and the rows of
     `bucketed` that share their key."""
     own = [c for c in bucketed.columns if c != "key"]
-    in_key = Window.partitionBy("key").orderBy("id")
-    so_far = in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    near = lambda distance: F.lag("id", distance).over(in_key).isNotNull()
-    placed = bucketed.select(
-        "key", *own, F.struct(*own).alias("own"), F.first(F.struct(*own)).over(so_far).alias("first"),
-        (near(1) | near(-1)).alias("shared"), (near(2) | near(-2) | (near(1) & near(-1))).alias("larger"),
-    ).where("shared")
+    placed = _placed_in_parts(bucketed) if recomputed else _placed_in_order(bucketed)
     tested = F.col("first.id") != F.col("id")
     buckets = stored(placed.select(
         "key", *own, "larger", F.when(tested if marks else tested & may_link("first", "own"), F.col("first.id")).alias("first")

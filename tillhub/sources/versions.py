@@ -29,6 +29,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path; none if it does not exist."""
+    fs, root = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+
+
 def list_versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """Version number -> complete?, from the folder listing (metadata only)."""
     fs, root = _fs(spark, path)

@@ -48,3 +48,15 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     size = len(text.encode())
     assert found == [(0, 0), (5, 0), (size, size), (size, size)]
     assert repeats.remove_repeats(frame.limit(0)).collect() == []
+
+
+def test_the_first_copy_can_stay(spark):
+    rng = random.Random(6)
+    passage, other = prose(rng, 80), "".join(rng.choice("é川石雪冬朝火山ñü") for _ in range(400))
+    texts = [f"{prose(rng, 20)} {p} {prose(rng, 20)}" for p in (passage, passage, other, passage + other, prose(rng, 80))]
+    frame = spark.createDataFrame([(9 - i, t) for i, t in enumerate(texts)] + [(None, passage), (20, None)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in repeats.remove_repeats(frame, keep_first=True).collect()}
+    left = "".join(t or "" for t in found.values())
+    assert found[6] == texts[3] and found[5] == texts[4] and found[20] is None  # ids 6 and 5 come first
+    assert left.count(passage[100:-100]) == 1 and left.count(other[100:-100]) == 1
+    assert len(found[9]) < len(texts[0]) - 300 and all(found[i].startswith(texts[9 - i][:60]) for i in (7, 8, 9))

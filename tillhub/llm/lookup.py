@@ -18,9 +18,9 @@ def split_by_ids(rows: DataFrame, column: str, wanted: DataFrame) -> tuple[DataF
     """
     slot = F.xxhash64(column).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
     word, bit = F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
-    marked = wanted.where(F.col(column).isNotNull()).select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
-    bitmap = F.broadcast(marked.groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
-    looked = rows.withColumn("_own", word).join(bitmap, F.col("_own") == F.col("_word"), "left")
-    hit: Column = F.coalesce(F.call_function("getbit", "_bits", bit) == 1, F.lit(False)) & F.col(column).isNotNull()
-    drop = "_own", "_word", "_bits"
+    marked = wanted.where(F.col(column).isNotNull()).select(word.alias("__tillhub_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("__tillhub_bit"))
+    bitmap = F.broadcast(marked.groupBy("__tillhub_word").agg(F.bit_or("__tillhub_bit").alias("__tillhub_bits")))
+    looked = rows.withColumn("__tillhub_own", word).join(bitmap, F.col("__tillhub_own") == F.col("__tillhub_word"), "left")
+    hit: Column = F.coalesce(F.call_function("getbit", "__tillhub_bits", bit) == 1, F.lit(False)) & F.col(column).isNotNull()
+    drop = "__tillhub_own", "__tillhub_word", "__tillhub_bits"
     return looked.where(hit).drop(*drop), looked.where(~hit).drop(*drop)

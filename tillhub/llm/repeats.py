@@ -12,6 +12,7 @@ common prefixes, as the transforms of separate texts are interleaved.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from tillhub.llm.storage import stored
 
 BUCKET = 40_000
 CROWD = 20_000
+CUT_BYTES, PIECE_BYTES = 16, 64  # bytes that decide on a cut, and those between cuts on average
+ROW, SPANS = "__tillhub_row", "__tillhub_spans"
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -210,10 +213,53 @@ def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[list[bytes], i
     return [*kept, data[done:]], removed, stretches
 
 
-def remove_repeats(documents: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The covered stretches of each text, cut where their content says so, so
+    that copies of a passage fall into the same pieces."""
+    for rows in text_slices(batches):
+        out = []
+        for doc, row, text, spans in zip(*(rows.column(c).to_pylist() for c in ("doc_id", "row", "text", "spans"))):
+            data = np.frombuffer(text.encode(), np.uint8)
+            covered = np.zeros(len(data) + 2, np.int8)
+            for span in spans:
+                covered[span["start"] + 1 : span["start"] + span["bytes"] + 1] = 1
+            letters = np.append((data & 0xC0) != 0x80, True)  # where characters begin
+            for start, end in np.flatnonzero(np.diff(covered)).reshape(-1, 2).tolist():
+                start, end = start + int(letters[start:].argmax()), end - int(letters[end::-1].argmax())
+                at = np.arange(start + CUT_BYTES, end)
+                hashes = ByteHashes(data[start:end]).of(at - start - CUT_BYTES, at - start)
+                cuts = [start, *at[(hashes % np.uint64(PIECE_BYTES) == 0) & letters[at]].tolist(), end]
+                out += [(doc, row, a, b - a, hashlib.blake2b(data[a:b], digest_size=16).digest()) for a, b in zip(cuts, cuts[1:]) if a < b]
+        columns = list(zip(*out)) or [[]] * 5
+        kinds = [pa.int64()] * 4 + [pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "row", "start", "bytes", "piece"])
+
+
+def later_copies(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """(row, start, bytes) of the parts of the spans that also lie in a span of an
+    earlier text, by doc_id (null last), or earlier in the same text.
+
+    documents: doc_id, row and text. What is cut by these spans is still found
+    once. Where copies have unlike neighbours, up to a piece at their ends stays;
+    pieces are long where a text repeats itself in short turns.
+    """
+    places = spans.distinct().groupBy("row").agg(F.collect_list(F.struct("start", "bytes")).alias("spans"))
+    schema = "doc_id long, row long, start long, bytes long, piece binary"
+    pieces = stored(documents.where("text IS NOT NULL").dropDuplicates(["row"]).join(places, "row").select("doc_id", "row", "text", "spans").mapInArrow(_pieces, schema), "pieces")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "start")
+    firsts = pieces.groupBy("piece").agg(F.min(place).alias("first"))
+    return pieces.join(firsts, "piece").where(~place.eqNullSafe(F.col("first"))).select("row", "start", "bytes")
+
+
+def remove_repeats(
+    documents: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text", keep_first: bool = False
+) -> DataFrame:
     """Cut every byte that belongs to a string of `length` bytes which also
     starts anywhere else, in this text or another.
 
+    With `keep_first`, the first copy stays (see `later_copies`), so that no
+    text is lost to the corpus.
+
     Returns the documents, all columns kept, with the remaining text in
     `text_column` and these columns added: n_bytes (before), n_removed,
     n_spans (separate stretches cut) and kept (the remaining bytes, which may
@@ -221,15 +267,17 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_column: str = "do
     texts stay null and count as empty. Repeated rows count as copies, so
     texts of at least `length` bytes among them lose everything.
     """
-    docs = documents.withColumn("_row", F.xxhash64(F.col(id_column), F.col(text_column)))
-    spans = repeated_spans(docs.select(F.col("_row").alias("row"), F.col(text_column).alias("text")), length)
-    by_row = spans.distinct().groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "bytes")).alias("_spans"))
+    docs = documents.withColumn(ROW, F.xxhash64(F.col(id_column), F.col(text_column)))
+    spans = repeated_spans(docs.select(F.col(ROW).alias("row"), F.col(text_column).alias("text")), length)
+    if keep_first:
+        spans = later_copies(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(ROW).alias("row"), F.col(text_column).alias("text")), spans)
+    by_row = spans.distinct().groupBy(F.col("row").alias(ROW)).agg(F.collect_list(F.struct("start", "bytes")).alias(SPANS))
     names = [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, text_column):
             out = []
-            for text, cut in zip(rows.column(text_column).to_pylist(), rows.column("_spans").to_pylist()):
+            for text, cut in zip(rows.column(text_column).to_pylist(), rows.column(SPANS).to_pylist()):
                 data = (text or "").encode()
                 parts, removed, stretches = cut_spans(data, [(s["start"], s["bytes"]) for s in cut or ()])
                 left = "".join(p.decode(errors="ignore") for p in parts) if removed else text
@@ -244,7 +292,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_column: str = "do
     schema = documents.select([c for c in names if c != text_column]).schema
     for name, kind in ((text_column, "string"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
         schema = schema.add(name, kind)
-    joined = docs.join(by_row, "_row", "left").select(*names, "_spans")
+    joined = docs.join(by_row, ROW, "left").select(*names, SPANS)
     return joined.mapInArrow(run, schema).select(*names, "n_bytes", "n_removed", "n_spans", "kept")
 
 

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhub.operators import metadata as meta
+from tillhub.operators.candidates import candidate_keys
 from tillhub.session import read_table
 
 # Run time stamped on refreshed rows by the jobs below.
@@ -288,3 +289,13 @@ SELECT CASE status WHEN 'added' THEN 'insert' WHEN 'changed' THEN 'update_change
        COUNT(*) AS pairs
 FROM d GROUP BY 1
 """
+
+
+KEYED_TABLES = ("sales_rows", "landed_files", "customer_profiles", "column_listings", "column_meta_store")
+
+
+def run_candidate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest column sets that identify a row of each landed or source table,
+    as none of them declares a key."""
+    keys = [(name, ",".join(key), len(key)) for name in KEYED_TABLES for key in candidate_keys(read_table(spark, tables_dir, name))]
+    return spark.createDataFrame(keys, "table_name string, key_columns string, width int")

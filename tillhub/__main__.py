@@ -17,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tillhub.plans import customers as customer_jobs
 from tillhub.plans import metadata as metadata_jobs
 from tillhub.plans import retail_run
 from tillhub.plans import sales as sales_jobs
@@ -25,7 +26,7 @@ from tillhub.plans import sales as sales_jobs
 def report_jobs() -> dict:
     """Every report job, by name."""
     jobs = {}
-    for module in (sales_jobs, metadata_jobs):
+    for module in (sales_jobs, customer_jobs, metadata_jobs):
         for attr in dir(module):
             if attr.startswith("run_"):
                 jobs[attr[4:]] = getattr(module, attr)
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--table", required=True, help="versioned customer table")
     run.add_argument("--hub", required=True)
     run.add_argument("--stop-on-failure", action="store_true")
+    run.add_argument("--no-line-breaks", action="store_true", help="no value holds a line break, so split large files")
     args = parser.parse_args(argv)
 
     jobs = report_jobs()
@@ -66,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         f"{args.work.rstrip('/')}/snapshot",
         args.hub,
         on_failure="raise" if args.stop_on_failure else "continue",
+        multiline=not args.no_line_breaks,
     )
     result.report.show(truncate=False)
     print(f"stored version {result.version}")

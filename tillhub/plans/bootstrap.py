@@ -51,16 +51,16 @@ def init_metadata(
 
     ``live`` holds the metadata rows to start from (pair and attributes, as
     :func:`meta.harvest` gives them); by default the database's own catalog
-    is described. The existence test is by database and table name. Every
-    row gets created_at = updated_at = ``run_ts``. Returns True if it created
-    the table.
+    is described. The existence test is by database and table name. Rows get
+    created_at = updated_at = ``run_ts``, unless ``live`` has times of its own,
+    as rows of an earlier metadata table do. Returns True if it created the table.
     """
     if table_exists(spark, database, meta_table):
         return False
     ts = F.lit(run_ts).cast("timestamp")
     source = live if live is not None else live_metadata(spark, database, meta_table)
     rows = source.select(
-        *meta.PAIR, *meta.ATTRIBUTES, ts.alias("created_at"), ts.alias("updated_at")
+        *meta.PAIR, *meta.ATTRIBUTES, *[F.coalesce(c, ts).alias(c) if c in source.columns else ts.alias(c) for c in ("created_at", "updated_at")]
     )
     version = write_version(rows, versions_root)
     _point_table_at(spark, qualified(database, meta_table), version_path(versions_root, version), versions_root, True)

@@ -43,6 +43,7 @@ def run_retail(
     hub: str,
     key_columns: Sequence[str] = ("transaction_id",),
     on_failure: str = "continue",
+    multiline: bool = True,
 ) -> RetailRun:
     """Run the monthly batch over the landed CSV files at ``landing``.
 
@@ -50,9 +51,11 @@ def run_retail(
     (``landed``) and the check report (``quality``). With
     ``on_failure="raise"`` a failed check stops the run before anything is
     stored or published; by default failures are reported and the run continues.
+    Pass ``multiline=False`` if no value holds a line break: large files are then
+    read by many tasks.
     """
     staging = staging.rstrip("/")
-    read_csv_text(spark, landing).write.mode("errorifexists").parquet(f"{staging}/landed")
+    read_csv_text(spark, landing, multiline=multiline).write.mode("errorifexists").parquet(f"{staging}/landed")
     landed = spark.read.parquet(f"{staging}/landed")
     quality_suite(landed, list(key_columns)).write.parquet(f"{staging}/quality")
     report = spark.read.parquet(f"{staging}/quality")

@@ -73,15 +73,16 @@ def load_text_table(df: DataFrame, database: str, table: str, width: int = 255)
         raise
 
 
-def load_csv_once(spark: SparkSession, csv_path: str, database: str, table: str, width: int = 255) -> bool:
+def load_csv_once(spark: SparkSession, csv_path: str, database: str, table: str, width: int = 255, multiline: bool = True) -> bool:
     """Create and load a seed table from a CSV only if it does not exist yet.
 
     The CSV's original text is stored (empty fields as NULL; no token or type
-    conversion). Returns True when this call loaded the table.
+    conversion). Without line breaks in values, ``multiline=False`` lets many
+    tasks read one file. Returns True when this call loaded the table.
     """
     if table_exists(spark, database, table):
         return False
-    load_text_table(read_csv_text(spark, csv_path), database, table, width)
+    load_text_table(read_csv_text(spark, csv_path, multiline=multiline), database, table, width)
     return True
 
 

@@ -187,7 +187,7 @@ def _similarity_join(documents: DataFrame, words: int, percent: int, id_column:
 
 
 def near_duplicates(
-    documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", text_hashes: bool = False
 ) -> DataFrame:
     """Group documents that link directly or through others.
 
@@ -195,8 +195,8 @@ def near_duplicates(
     similarity of at least `percent` / 100 (67 to 100). Words are runs of
     bytes other than ASCII white space, A-Z folded; a text of fewer words is
     one run. Returns per row: doc_id, n_shingles (set size) and component_id,
-    the smallest id of its group, its own if it links with nothing. A fourth
-    column, text_hash (xxhash64), tells rows of one id with several texts apart.
+    the smallest id of its group, its own if it links with nothing. With
+    `text_hashes` a column text_hash (xxhash64) tells several texts of one id apart.
 
     Null, empty and blank texts have no runs and link with nothing. Rows with
     a null id take no part in links and have a null component_id. Repeated
@@ -209,7 +209,8 @@ def near_duplicates(
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = placed.join(smallest, "root").select(F.col("id").alias("set_id"), "component_id")
     return sets.join(groups, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "text_hash"
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+        *(["text_hash"] if text_hashes else []),
     )
 
 
@@ -237,4 +238,4 @@ def near_duplicate_links(
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90).drop("text_hash")
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90)

@@ -1,22 +1,24 @@
 """Scores of documents under a language model of all other documents.
 
-The model is a word-pair model with stupid backoff: the share of the pair
-among the uses of its first word or, if no other document has the pair, the
-second word's share of all words times a constant. Counts come from the whole
-corpus, less those of the scored document itself, which would always know its
-own pairs.
-
-Documents are dealt into blocks. Each block gives its distinct words and pairs
-with their counts, parted by ranges of their hashes; the parts of one range are
-joined and summed; and the sums that other blocks add to go back to the block.
+The model counts words, word pairs and runs of three words, with stupid
+backoff: a word's chance is the share of the run among the uses of its first
+two words or, if no other document has the run, that of the pair, and at last
+of the word alone, times a constant for every step back. Counts come from the
+whole corpus, less those of the scored document itself, which would always
+know its own runs.
+
+All steps are joins of tables. `ngrams` has what the texts of a block hold,
+parted by ranges of hashes; `ngram_counts` sums it to the corpus's count table,
+parted alike; both are joined range by range, and the counts found are summed
+for each document. A row of these tables is not one n-gram but all those of a
+block and range, as a sorted array: a fraction of the bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +26,54 @@ from pyspark.sql import functions as F
 from tillhub.llm.hashing import ByteHashes, mix, text_bytes, text_slices, word_bounds
 
 BACKOFF = 0.4
+LONGEST = 3
 BLOCK_BYTES = 12 << 20
+RANGE_NGRAMS = 6_000_000
+NGRAM_BITS = 60
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
-def word_pairs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words (A-Z folded) on end, of each pair with the word
-    before it (0 for the first word of a text), and the words of each text."""
-    words, counts = [], []
-    for at in range(0, len(texts), 500):
-        data, offsets = text_bytes(pa.array(texts.iloc[at : at + 500], pa.string()))
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers with all their lowest bytes first, then all the next ones;
+    so the zeros of small numbers stand together and compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def packed_sorted(numbers: np.ndarray) -> bytes:
+    return packed(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def unpacked_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, "<u8"), dtype=np.uint64)
+
+
+def text_ngrams(texts: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the runs of one, two and three words (A-Z folded) that end at
+    each word of the texts, the word's place in its text, and the words of each
+    text. Where a text has too few words before, the hash has no meaning."""
+    words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for rows in text_slices(texts.to_batches()):
+        data, offsets = text_bytes(rows.column("text"))
         starts, ends = word_bounds(data, offsets)
-        words.append(ByteHashes(data, fold_case=True).of(starts, ends) | np.uint64(1))  # odd: words; even: pairs
+        words.append(ByteHashes(data, fold_case=True).of(starts, ends))
         counts.append(np.diff(np.searchsorted(starts, offsets)))
-    words, counts = np.concatenate(words), np.concatenate(counts)
-    pairs = np.zeros(len(words), np.uint64)
-    pairs[1:] = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) & ~np.uint64(1)
-    pairs[(np.cumsum(counts) - counts)[counts > 0]] = 0
-    return words, pairs, counts
+    runs, counts = [np.concatenate(words)], np.concatenate(counts)
+    for _ in range(1, LONGEST):
+        runs.append(mix(np.roll(runs[-1], 1) * _STEP + runs[0]))
+    place = np.arange(len(runs[0])) - np.repeat(np.cumsum(counts) - counts, counts)
+    return [r >> np.uint64(64 - NGRAM_BITS) for r in runs], place, counts
+
+
+def _firsts(*columns: np.ndarray) -> np.ndarray:
+    """Where a sorted table has other values than in the row before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,105 +83,122 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in numbers], ["bytes", "words", "rows"])
 
 
-def _sizes(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams in order, and the sum of n for each."""
-    order = np.argsort(grams)
-    grams, n = grams[order], n[order]
-    firsts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
-    return grams[firsts], np.add.reduceat(n, firsts) if len(firsts) else n
-
+def ngrams(documents: DataFrame, ranges: int) -> DataFrame:
+    """The distinct n-grams of each block's texts with their uses, a row for
+    every range of hashes: part, block, grams, uses."""
 
-def _count(slots: int):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        words, pairs, _ = word_pairs(rows["text"])
-        grams, n = np.unique(np.concatenate([words, pairs[pairs > 0]]), return_counts=True)
-        cuts = np.searchsorted(grams, np.arange(slots + 1, dtype=np.float64) / slots * 2.0**64)
+    def run(rows: pa.Table) -> pa.Table:
+        runs, place, _ = text_ngrams(rows)
+        grams, uses = np.unique(np.concatenate([r[place >= n] for n, r in enumerate(runs)]), return_counts=True)
+        cuts = np.searchsorted(grams, np.array([(i << NGRAM_BITS) // ranges for i in range(ranges + 1)], np.uint64))
         parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return pd.DataFrame({
-            "slot": [i for i, _, _ in parts], "block": rows["block"].iloc[0], 
-            "grams": [grams[a:b].tobytes() for _, a, b in parts],
-            "counts": [n[a:b].astype("<u4").tobytes() for _, a, b in parts],
+        return pa.table({
+            "part": pa.array([i for i, _, _ in parts], pa.int32()),
+            "block": pa.array([rows["block"][0].as_py()] * len(parts), pa.int32()),
+            "grams": pa.array([packed_sorted(grams[a:b]) for _, a, b in parts], pa.binary()),
+            "uses": pa.array([packed(uses[a:b].astype("<u4")) for _, a, b in parts], pa.binary()),
         })
 
-    return run
+    return documents.groupBy("block").applyInArrow(run, "part int, block int, grams binary, uses binary")
+
+
+def ngram_counts(found: DataFrame) -> DataFrame:
+    """The corpus's count table: part, grams, uses. N-grams that are used once
+    are left out, as no other document can have them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        grams = np.concatenate([unpacked_sorted(x) for x in rows["grams"].to_pylist()])
+        uses = np.concatenate([unpacked(x, "<u4") for x in rows["uses"].to_pylist()]).astype("<u8")
+        order = np.argsort(grams, kind="stable")
+        grams = grams[order]
+        firsts = _firsts(grams)
+        total = np.add.reduceat(uses[order], firsts)
+        often = total > 1
+        return pa.table({
+            "part": rows["part"][:1], "grams": pa.array([packed_sorted(grams[firsts][often])], pa.binary()),
+            "uses": pa.array([packed(total[often])], pa.binary()),
+        })
+
+    return found.groupBy("part").applyInArrow(run, "part int, grams binary, uses binary")
 
 
-def _sum(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each block the grams that others have too, with their sums."""
-    grams = [np.frombuffer(x, np.uint64) for x in rows["grams"]]
-    counts = [np.frombuffer(x, "<u4").astype(np.int64) for x in rows["counts"]]
-    known, total = _sizes(np.concatenate(grams), np.concatenate(counts))
+def _look_up(found: pa.Table, counts: pa.Table) -> pa.Table:
+    """The corpus's uses of each block's n-grams, in the order of their hashes."""
+    known = unpacked_sorted(counts["grams"][0].as_py())
+    uses = np.append(unpacked(counts["uses"][0].as_py(), "<u8"), np.uint64(1))
     out = []
-    for block, own, n in zip(rows["block"], grams, counts):
-        found = total[np.searchsorted(known, own)]
-        out.append((block, own[found > n].tobytes(), found[found > n].tobytes()))
-    return pd.DataFrame(out, columns=["block", "grams", "totals"])
+    for data in found["grams"].to_pylist():
+        grams = unpacked_sorted(data)
+        at = np.searchsorted(known, grams)
+        there = at < len(known)
+        there[there] = known[at[there]] == grams[there]
+        out.append(packed(uses[np.where(there, at, len(known))]))
+    return pa.table({"block": found["block"], "part": found["part"], "uses": pa.array(out, pa.binary())})
 
 
-def _elsewhere(grams: np.ndarray, owner: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How often each gram occurs in other texts than its own.
+def _elsewhere(grams: np.ndarray, owner: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """How often each n-gram occurs in other texts than its own.
 
-    known: sorted grams that other blocks have too, with their totals.
+    owner: the n-grams' texts, ascending among equal ones; uses: the corpus's
+    uses of each distinct n-gram in ascending order.
     """
-    order = np.argsort(grams, kind="stable")  # owners stay in order
-    sorted_grams, sorted_owner = grams[order], owner[order]
-    new_gram = np.concatenate([[True], sorted_grams[1:] != sorted_grams[:-1]])[: len(order)]
-    new_own = new_gram | np.concatenate([[True], sorted_owner[1:] != sorted_owner[:-1]])[: len(order)]
-    firsts, owns = np.flatnonzero(new_gram), np.flatnonzero(new_own)
-    total = np.diff(np.append(firsts, len(order)))
-    if len(known):
-        at = np.minimum(np.searchsorted(known, sorted_grams[firsts]), len(known) - 1)
-        total = np.where(known[at] == sorted_grams[firsts], totals[at], total)
-    own = np.diff(np.append(owns, len(order)))
+    order = np.argsort(grams, kind="stable")
+    grams, owner = grams[order], owner[order]
+    own = _firsts(grams, owner)
     out = np.empty(len(order), np.int64)
-    out[order] = total[np.cumsum(new_gram) - 1] - own[np.cumsum(new_own) - 1]
+    out[order] = np.repeat(uses, np.diff(np.append(_firsts(grams), len(order)))) - np.repeat(
+        *[np.diff(np.append(own, len(order)))] * 2
+    )
     return out
 
 
-def _score(corpus_words: int):
-    def run(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-        words, pairs, counts = word_pairs(rows["text"])
+def _score(corpus_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(rows: pa.Table, found: pa.Table) -> pa.Table:
+        runs, place, counts = text_ngrams(rows)
         owner = np.repeat(np.arange(len(counts)), counts)
-        known = np.frombuffer(b"".join(sums["grams"]), np.uint64)
-        order = np.argsort(known)
-        known, totals = known[order], np.frombuffer(b"".join(sums["totals"]), np.int64)[order]
-        word, pair = _elsewhere(words, owner, known, totals), _elsewhere(pairs, owner, known, totals)
-        pair[pairs == 0] = 0
-        others = np.maximum(corpus_words - counts, 0)[owner]
-        before = np.concatenate([[0], word[:-1]])[: len(word)]
-        chance = np.where(pair > 0, pair / np.maximum(before, 1), BACKOFF * np.maximum(word, 0.5) / (others + 1))
+        there = [place >= n for n in range(LONGEST)]
+        parts = found.sort_by("part")["uses"].to_pylist()
+        uses = np.concatenate([np.zeros(0, np.int64), *(unpacked(x, "<u8").astype(np.int64) for x in parts)])
+        others = _elsewhere(np.concatenate([r[t] for r, t in zip(runs, there)]), np.concatenate([owner[t] for t in there]), uses)
+        known = np.zeros((LONGEST, len(place)), np.int64)
+        known[np.array(there)] = others
+
+        chance = np.maximum(known[0], 0.5) / (np.maximum(corpus_words - counts, 0)[owner] + 1)
+        for n in range(1, LONGEST):
+            share = known[n] / np.maximum(np.roll(known[n - 1], 1), 1)
+            chance = np.where(known[n] > 0, share, np.where(there[n], BACKOFF, 1) * chance)
         score = np.bincount(owner, np.log(chance), len(counts)) / np.maximum(counts, 1)
-        known_pairs = np.bincount(owner, pair > 0, len(counts)).astype(np.int64)
-        return pd.DataFrame({
-            "doc_id": rows["doc_id"].astype("Int64"), "n_words": counts, "known_pairs": known_pairs,
-            "score": pd.Series(score).where(counts > 0),
-        })
+        columns = {"doc_id": rows["doc_id"], "n_words": pa.array(counts, pa.int64())}
+        for name, n in (("known_pairs", 1), ("known_triples", 2)):
+            columns[name] = pa.array(np.bincount(owner, known[n] > 0, len(counts)).astype(np.int64))
+        return pa.table(columns | {"score": pa.array(score, pa.float64(), mask=counts == 0)})
 
     return run
 
 
 def score_fluency(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """doc_id, n_words, known_pairs and score of every row.
+    """doc_id, n_words, known_pairs, known_triples and score of every row.
 
     score: mean natural logarithm of the word chances, higher for text like
-    the rest of the corpus. known_pairs: words that other documents have after
-    the same word. A word that no other document has counts as half a use.
-    Null, empty and blank texts have no words and a null score. Repeated rows
-    are separate documents, which know each other's pairs.
+    the rest of the corpus. known_pairs and known_triples: words that other
+    documents have after the same one or two words. A word that no other
+    document has counts as half a use. Null, empty and blank texts have no
+    words and a null score. Repeated rows are separate documents, which know
+    each other's runs. N-grams are told apart by hashes of 60 bits.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     size, words, rows = docs.select("text").mapInArrow(_measure, "bytes long, words long, rows long").groupBy().sum().first()
     blocks = min((size or 0) // BLOCK_BYTES, rows or 0) + 1
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    counted = docs.groupBy("block").applyInPandas(_count(blocks), "slot long, block int, grams binary, counts binary")
-    shared = counted.groupBy("slot").applyInPandas(
-        _sum, "block int, grams binary, totals binary"
+    found = ngrams(docs, LONGEST * (words or 0) // RANGE_NGRAMS + 1)
+    uses = found.groupBy("part").cogroup(ngram_counts(found).groupBy("part")).applyInArrow(
+        _look_up, "block int, part int, uses binary"
     )
-    return docs.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(
-        _score(words or 0), "doc_id long, n_words long, known_pairs long, score double"
+    return docs.groupBy("block").cogroup(uses.groupBy("block")).applyInArrow(
+        _score(words or 0), "doc_id long, n_words long, known_pairs long, known_triples long, score double"
     )
 
 
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's score under the word pairs of all other documents."""
+    """Every document's score under the runs of words of all other documents."""
     return score_fluency(spark.read.parquet(f"{tables_dir}/documents.parquet"))

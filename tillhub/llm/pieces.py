@@ -8,9 +8,10 @@ ids before it are final and leave the window.
 
 from __future__ import annotations
 
+import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -26,12 +27,45 @@ CHECK_EVERY = 64
 UNKNOWN_PENALTY = 10.0
 
 
+def log_chances(scores: dict[int, float]) -> dict[int, float]:
+    """Piece scores whose sum is the logarithm of a text's chance.
+
+    Models of single pieces have such scores. Models of merges only have ranks,
+    0, -1, -2 and so on; a piece's chance then follows Zipf's law, so that it is
+    in inverse proportion to its rank.
+    """
+    if any(s > 0 or s != int(s) for s in scores.values()):
+        return scores
+    total = sum(1 / (1 - s) for s in scores.values())
+    return {i: -math.log((1 - s) * total) for i, s in scores.items()}
+
+
+class _Words(dict):
+    """The ids of words met before. The older half goes when it is full, but
+    for words that were used again since."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode, self._older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(self) >= CACHED_WORDS:
+            self._older = dict(self)
+            self.clear()
+        if len(word) < 100:
+            self[word] = ids
+        return ids
+
+
 class PieceCodec:
-    """Encodes and decodes with the pieces and scores of a SentencePiece model.
+    """Encodes and decodes with the pieces of a SentencePiece model.
 
     A space is put before each text, as the model expects. Characters without
     a piece become the pieces of their UTF-8 bytes, so every text comes back
-    exactly; the model must have those.
+    exactly; the model must have those. For a model of single pieces (unigram)
+    that leaves texts as they are, the ids are those of SentencePiece itself.
     """
 
     def __init__(self, model: bytes):
@@ -47,70 +81,81 @@ class PieceCodec:
         self._texts = [names.get(i, "").encode() for i in range(len(known))]
         for b, i in enumerate(self._bytes):
             self._texts[i] = bytes([b])
-        # every beginning of a piece, with id and score where it is one itself
-        self._pieces: dict[str, tuple[int, float] | None] = {n[:k]: None for n in names.values() for k in range(1, len(n))}
-        self._pieces |= {n: (i, known.get_score(i)) for i, n in names.items()}
-        self._unknown = min(known.get_score(i) for i in plain) - UNKNOWN_PENALTY
-        inner = any(" " in n.lstrip(" ") for n in names.values())
+        scores = log_chances({i: known.get_score(i) for i in plain})
+        self.pieces = {names[i]: (i, scores[i]) for i in plain}
+        self.unknown = min(scores.values()) - UNKNOWN_PENALTY
+        self._longest = max(map(len, self.pieces))
+        self._tree = self._grow()
+        inner = any(" " in n.lstrip(" ") for n in self.pieces)
         self._words = re.compile(r"(?s).+" if inner else r" *[^ ]+| +")  # no piece reaches across these
-        self._cache: dict[str, bytes] = {}
+        self._cache = _Words(lambda word: np.fromiter(self.search(word), "<u4").tobytes())
+
+    def _grow(self) -> dict:
+        """By character: what may follow it, and score and id of the piece that
+        ends there. A lone character without a piece has the id -1."""
+        tree: dict = {}
+        for name in sorted(self.pieces, key=len):
+            level = tree
+            for k in range(1, len(name) + 1):
+                if name[k - 1] not in level:
+                    i, score = self.pieces.get(name[:k], (-1, self.unknown if k == 1 else -math.inf))
+                    level[name[k - 1]] = ({}, score, i)
+                level = level[name[k - 1]][0]
+        return tree
 
     def search(self, text: str) -> Iterator[int]:
         """The ids of the best pieces of one stretch of text."""
-        look_up, size, lowest = self._pieces.get, len(text), -float("inf")
-        best, back = {0: 0.0}, {}  # by boundary: score; start and id of the last piece
-        done = 0
+        tree, longest, size, lowest = self._tree, self._longest, len(text), -math.inf
+        unseen = ({}, self.unknown, -1)
+        done = 0  # the window's first boundary; the lists have an entry for each one from there
+        best, before, piece = [0.0], [0], [-1]
         for start in range(size):
-            score = best.pop(start)
-            found = False
-            for end in range(start + 1, size + 1):
-                piece = look_up(text[start:end], "")
-                if piece:
-                    found = found or end == start + 1
-                    total = score + piece[1]
-                    if total > best.get(end, lowest):
-                        best[end], back[end] = total, (start, piece[0])
-                elif piece == "":  # no piece begins like this
-                    break
-            if not found:
-                total = score + self._unknown
-                if total > best.get(start + 1, lowest):
-                    best[start + 1], back[start + 1] = total, (start, -1)
+            at = end = start - done
+            missing = at + longest + 1 - len(best)
+            if missing > 0:
+                missing += CHECK_EVERY
+                best += [lowest] * missing
+                before += [0] * missing
+                piece += [-1] * missing
+            score, level = best[at], tree
+            for character in text[start : start + longest]:
+                found = level.get(character)
+                if found is None:
+                    if end > at:
+                        break
+                    found = unseen
+                level, chance, i = found
+                end += 1
+                if score + chance > best[end]:
+                    best[end], before[end], piece[end] = score + chance, at, i
             if start % CHECK_EVERY == CHECK_EVERY - 1 or start == size - 1:
-                open_ends = set(best)
-                while len(open_ends) > 1:
-                    last = max(open_ends)
-                    open_ends.remove(last)
-                    open_ends.add(back[last][0])
-                common = open_ends.pop()
-                path, at = [], common
-                while at > done:
-                    before, piece = back[at]
-                    path.append((piece, text[before:at]))
-                    at = before
-                for piece, part in reversed(path):
-                    yield from [piece] if piece >= 0 else [self._bytes[b] for b in part.encode()]
-                if common > done:
-                    done = common
-                    back = {end: x for end, x in back.items() if end > done}
+                ends = {e for e in range(at + 1, min(at + longest, size - done) + 1) if best[e] > lowest}
+                while len(ends) > 1:
+                    last = max(ends)
+                    ends.remove(last)
+                    ends.add(before[last])
+                common = last = ends.pop()
+                path = []
+                while last:
+                    path.append(last)
+                    last = before[last]
+                for last in reversed(path):
+                    if piece[last] >= 0:
+                        yield piece[last]
+                    else:
+                        yield from [self._bytes[b] for b in text[done + last - 1].encode()]
+                if common:
+                    done += common
+                    best, piece = best[common:], piece[common:]
+                    before = [b - common for b in before[common:]]
+                    before[0] = 0
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        cache, out = self._cache, []
-        for word in self._words.findall(" " + text):
-            ids = cache.get(word)
-            if ids is None:
-                ids = np.fromiter(self.search(word), "<u4").tobytes()
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                if len(word) < 100:
-                    cache[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self._cache.__getitem__, self._words.findall(" " + text)))
 
     def decode(self, ids: bytes) -> str:
-        texts = self._texts
-        return b"".join([texts[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:].decode(errors="replace")
+        return b"".join(map(self._texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:].decode(errors="replace")
 
 
 @lru_cache(maxsize=1)

@@ -28,8 +28,8 @@ from tillhub.llm.hashing import ByteHashes, mix, text_bytes, text_slices, word_b
 BACKOFF = 0.4
 LONGEST = 3
 BLOCK_BYTES = 12 << 20
-RANGE_NGRAMS = 6_000_000
-NGRAM_BITS = 60
+RANGE_NGRAMS = 4_000_000
+SPARE_BITS = 22
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,7 +52,14 @@ def unpacked_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data, "<u8"), dtype=np.uint64)
 
 
-def text_ngrams(texts: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def hash_bits(corpus_words: int) -> int:
+    """Bits of an n-gram's hash. They grow with the corpus, so that at every
+    size less than one n-gram in four million is taken for another one; from
+    2^42 words on there are no more than 64."""
+    return min(corpus_words.bit_length() + SPARE_BITS, 64)
+
+
+def text_ngrams(texts: pa.Table, bits: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Hashes of the runs of one, two and three words (A-Z folded) that end at
     each word of the texts, the word's place in its text, and the words of each
     text. Where a text has too few words before, the hash has no meaning."""
@@ -66,7 +73,7 @@ def text_ngrams(texts: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarr
     for _ in range(1, LONGEST):
         runs.append(mix(np.roll(runs[-1], 1) * _STEP + runs[0]))
     place = np.arange(len(runs[0])) - np.repeat(np.cumsum(counts) - counts, counts)
-    return [r >> np.uint64(64 - NGRAM_BITS) for r in runs], place, counts
+    return [r >> np.uint64(64 - bits) for r in runs], place, counts
 
 
 def _firsts(*columns: np.ndarray) -> np.ndarray:
@@ -83,20 +90,23 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in numbers], ["bytes", "words", "rows"])
 
 
-def ngrams(documents: DataFrame, ranges: int) -> DataFrame:
-    """The distinct n-grams of each block's texts with their uses, a row for
-    every range of hashes: part, block, grams, uses."""
+def ngrams(documents: DataFrame, ranges: int, bits: int) -> DataFrame:
+    """The distinct n-grams of each block's texts with their uses: part, block,
+    grams, uses. A part holds a range of the hashes of one length."""
 
     def run(rows: pa.Table) -> pa.Table:
-        runs, place, _ = text_ngrams(rows)
-        grams, uses = np.unique(np.concatenate([r[place >= n] for n, r in enumerate(runs)]), return_counts=True)
-        cuts = np.searchsorted(grams, np.array([(i << NGRAM_BITS) // ranges for i in range(ranges + 1)], np.uint64))
-        parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        runs, place, _ = text_ngrams(rows, bits)
+        out = []
+        for n in range(LONGEST):
+            grams, uses = np.unique(runs[n][place >= n], return_counts=True)
+            cuts = np.searchsorted(grams, np.array([(i << bits) // ranges for i in range(1, ranges)], np.uint64))
+            for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(grams)])):
+                if b > a:
+                    out.append((n * ranges + i, packed_sorted(grams[a:b]), packed(uses[a:b].astype("<u4"))))
+        parts, grams, uses = zip(*out) if out else ([], [], [])
         return pa.table({
-            "part": pa.array([i for i, _, _ in parts], pa.int32()),
-            "block": pa.array([rows["block"][0].as_py()] * len(parts), pa.int32()),
-            "grams": pa.array([packed_sorted(grams[a:b]) for _, a, b in parts], pa.binary()),
-            "uses": pa.array([packed(uses[a:b].astype("<u4")) for _, a, b in parts], pa.binary()),
+            "part": pa.array(parts, pa.int32()), "block": pa.array([rows["block"][0].as_py()] * len(parts), pa.int32()),
+            "grams": pa.array(grams, pa.binary()), "uses": pa.array(uses, pa.binary()),
         })
 
     return documents.groupBy("block").applyInArrow(run, "part int, block int, grams binary, uses binary")
@@ -144,29 +154,29 @@ def _elsewhere(grams: np.ndarray, owner: np.ndarray, uses: np.ndarray) -> np.nda
     """
     order = np.argsort(grams, kind="stable")
     grams, owner = grams[order], owner[order]
-    own = _firsts(grams, owner)
+    own = np.diff(np.append(_firsts(grams, owner), len(order)))
     out = np.empty(len(order), np.int64)
-    out[order] = np.repeat(uses, np.diff(np.append(_firsts(grams), len(order)))) - np.repeat(
-        *[np.diff(np.append(own, len(order)))] * 2
-    )
+    out[order] = np.repeat(uses, np.diff(np.append(_firsts(grams), len(order)))) - np.repeat(own, own)
     return out
 
 
-def _score(corpus_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _score(corpus_words: int, ranges: int, bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
-        runs, place, counts = text_ngrams(rows)
+        runs, place, counts = text_ngrams(rows, bits)
         owner = np.repeat(np.arange(len(counts)), counts)
-        there = [place >= n for n in range(LONGEST)]
-        parts = found.sort_by("part")["uses"].to_pylist()
-        uses = np.concatenate([np.zeros(0, np.int64), *(unpacked(x, "<u8").astype(np.int64) for x in parts)])
-        others = _elsewhere(np.concatenate([r[t] for r, t in zip(runs, there)]), np.concatenate([owner[t] for t in there]), uses)
+        parts = dict(zip(found["part"].to_pylist(), found["uses"].to_pylist()))
         known = np.zeros((LONGEST, len(place)), np.int64)
-        known[np.array(there)] = others
+        for n in range(LONGEST):
+            uses = [parts.get(n * ranges + i, b"") for i in range(ranges)]
+            there = place >= n
+            known[n, there] = _elsewhere(
+                runs[n][there], owner[there], np.concatenate([unpacked(x, "<u8").astype(np.int64) for x in uses])
+            )
 
         chance = np.maximum(known[0], 0.5) / (np.maximum(corpus_words - counts, 0)[owner] + 1)
         for n in range(1, LONGEST):
             share = known[n] / np.maximum(np.roll(known[n - 1], 1), 1)
-            chance = np.where(known[n] > 0, share, np.where(there[n], BACKOFF, 1) * chance)
+            chance = np.where(known[n] > 0, share, np.where(place >= n, BACKOFF, 1) * chance)
         score = np.bincount(owner, np.log(chance), len(counts)) / np.maximum(counts, 1)
         columns = {"doc_id": rows["doc_id"], "n_words": pa.array(counts, pa.int64())}
         for name, n in (("known_pairs", 1), ("known_triples", 2)):
@@ -184,18 +194,19 @@ def score_fluency(documents: DataFrame, id_column: str = "doc_id", text_column:
     documents have after the same one or two words. A word that no other
     document has counts as half a use. Null, empty and blank texts have no
     words and a null score. Repeated rows are separate documents, which know
-    each other's runs. N-grams are told apart by hashes of 60 bits.
+    each other's runs. N-grams are told apart by hashes, see hash_bits.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     size, words, rows = docs.select("text").mapInArrow(_measure, "bytes long, words long, rows long").groupBy().sum().first()
     blocks = min((size or 0) // BLOCK_BYTES, rows or 0) + 1
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    found = ngrams(docs, LONGEST * (words or 0) // RANGE_NGRAMS + 1)
+    ranges, bits = (words or 0) // RANGE_NGRAMS + 1, hash_bits(words or 0)
+    found = ngrams(docs, ranges, bits)
     uses = found.groupBy("part").cogroup(ngram_counts(found).groupBy("part")).applyInArrow(
         _look_up, "block int, part int, uses binary"
     )
     return docs.groupBy("block").cogroup(uses.groupBy("block")).applyInArrow(
-        _score(words or 0), "doc_id long, n_words long, known_pairs long, known_triples long, score double"
+        _score(words or 0, ranges, bits), "doc_id long, n_words long, known_pairs long, known_triples long, score double"
     )
 
 

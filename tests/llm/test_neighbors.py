@@ -1,6 +1,8 @@
 import random
 
-from tillhub.llm.neighbors import embedding_neighbors, top_k
+import numpy as np
+
+from tillhub.llm.neighbors import best_of_block, embedding_neighbors, top_k
 
 SCHEMA = "vec_id long, vector array<long>, score string"
 
@@ -39,3 +41,15 @@ def test_table_equals_all_pairs(spark, data_root):
     data = [(r.vec_id, [math.floor(1024 * x) for x in r.embedding]) for r in rows]
     found = embedding_neighbors(spark, f"{data_root}/sf0.001").collect()
     assert sorted(map(tuple, found)) == brute_force(data, [x for x in data if x[0] % 100 == 0], 10)
+
+
+def test_large_components_do_not_overflow():
+    rng = np.random.default_rng(3)
+    rows = rng.integers(2**20 - 50, 2**20, (3000, 768))
+    rows[1000:1020] = rows[7]  # ties
+    ids = rng.permutation(3000) * 7
+    query, row, score = best_of_block(rows[:5], ids[:5], np.tile(rows, (7, 1)), np.concatenate([ids + i for i in range(7)]), 10)
+    every = np.concatenate([ids + i for i in range(7)])
+    for q in range(5):
+        exact = [(-int(s), int(i)) for s, i in zip(np.tile(rows @ rows[q], 7), every) if i != ids[q]]
+        assert sorted(zip((-score[query == q]).tolist(), every[row[query == q]].tolist())) == sorted(exact)[:10]

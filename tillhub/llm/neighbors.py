@@ -34,14 +34,19 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query index, row index, score) of each query's k best rows of other ids,
     equal scores by smaller id."""
-    small = max(np.abs(queries).max(initial=0), np.abs(rows).max(initial=0)) < 2**23
-    scores = (queries.astype(float) @ rows.T.astype(float)).astype(np.int64) if small else queries @ rows.T
-    place = np.empty(len(ids), np.int64)
-    place[np.argsort(-ids, kind="stable")] = np.arange(len(ids))  # the smallest id ranks highest
-    ranked = scores * len(ids) + place
-    ranked[query_ids[:, None] == ids] = np.iinfo(np.int64).min
-    take = min(k, len(ids))
-    best = np.argpartition(~ranked, take - 1, axis=1)[:, :take]
+    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(rows).max(initial=0)) * rows.shape[1]
+    exact = largest < 2**53  # whole numbers that floating point keeps
+    scores = (queries.astype(float) @ rows.T.astype(float)).astype(np.int64) if exact else queries @ rows.T
+    by_id, take = np.argsort(ids, kind="stable"), min(k, len(ids))
+    own = query_ids[:, None] == ids
+    if largest < 2**62 // max(len(ids), 1):  # score and id fit into one number
+        place = np.empty(len(ids), np.int64)
+        place[by_id[::-1]] = np.arange(len(ids))  # the smallest id ranks highest
+        ranked = np.where(own, np.iinfo(np.int64).min, scores * len(ids) + place)
+        best = np.argpartition(~ranked, take - 1, axis=1)[:, :take]
+    else:
+        falling = ~np.where(own, np.iinfo(np.int64).min, scores)[:, by_id]
+        best = by_id[np.argsort(falling, axis=1, kind="stable")[:, :take]]
     query = np.repeat(np.arange(len(queries)), take)
     row = best.ravel()
     other = query_ids[query] != ids[row]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillhub.operators.keys import _once_and_again, newest_per_key
+from tillhub.sources import csv
 
 SCHEMA = "transaction_id string, note string, source_file string"
 
@@ -15,3 +18,10 @@ def test_only_repeated_keys_are_compared(spark):
     assert once.count() == 498 and {r[0] for r in compared.collect()} == {"7", "8"}
     newest = {r[0]: tuple(r)[1:] for r in newest_per_key(rows.union(again), landed, columns=rows.columns).collect()}
     assert newest == {str(i): ("first", "a") for i in range(500)} | {"7": ("second", "b"), "8": (None, "c")}
+
+
+def test_no_csv_file_grows_with_the_table(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(csv, "RECORDS_PER_FILE", 10)
+    csv.write_csv(spark.range(35).selectExpr("id", "id AS again").coalesce(1), f"{work_dir}/rows")
+    back = csv.read_csv_text(spark, f"{work_dir}/rows")
+    assert sorted(r["n"] for r in back.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()) == [5, 10, 10, 10]

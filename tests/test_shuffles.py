@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillhub.operators.keys import _once_and_again, newest_per_key
+from tillhub.operators.repeats import _seen_rows
 from tillhub.sources import csv
 
 SCHEMA = "transaction_id string, note string, source_file string"
 
 
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_repeated_keys_are_compared(spark):
     rows = spark.range(500).selectExpr("string(id) AS transaction_id", "'first' AS note", "'a' AS source_file")
     again = spark.createDataFrame([("7", "second", "b"), ("7", "second", "b"), ("8", None, "c"), (None, "x", "b")], SCHEMA)
@@ -25,3 +30,8 @@ def test_no_csv_file_grows_with_the_table(spark, work_dir, monkeypatch):
     csv.write_csv(spark.range(35).selectExpr("id", "id AS again").coalesce(1), f"{work_dir}/rows")
     back = csv.read_csv_text(spark, f"{work_dir}/rows")
     assert sorted(r["n"] for r in back.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()) == [5, 10, 10, 10]
+
+
+def test_seen_rows_are_stored_without_a_shuffle(spark):
+    rows = spark.createDataFrame([("1", None, "a")], SCHEMA)
+    assert "Exchange" not in _plan(_seen_rows(rows, "transaction_id", "source_file"))

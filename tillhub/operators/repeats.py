@@ -18,10 +18,11 @@ LOOKUP_SLOTS = 1 << 26  # a bitmap of 8 MB at most
 
 
 def _seen_rows(rows: DataFrame, key: str, file_column: str) -> DataFrame:
-    """Key, file, digest of all other columns, and how often the row occurs."""
+    """Key, file and digest of all other columns; ``rows`` tells how many rows it
+    stands for. Equal rows are added up only once they matter."""
     data = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c != file_column])
     digest = F.md5(F.to_json(data, {"ignoreNullFields": "false"}).cast("binary")).alias("digest")
-    return rows.where(F.col(key).isNotNull()).groupBy(key, file_column, digest).agg(F.count("*").alias("rows"))
+    return rows.where(F.col(key).isNotNull()).select(key, file_column, digest, F.lit(1).cast("long").alias("rows"))
 
 
 def check_new_files(
@@ -48,9 +49,10 @@ def check_new_files(
         nothing = [F.lit(0).cast("long").alias("old_files"), F.lit(False).alias("redelivered")]
         return new.select(file_column, key, F.col("rows").alias("row_count"), *nothing).where("false")
 
-    possible = possible_matches(new, key, before, slots)
-    seen = spark.read.parquet(*[version_path(rows_path, v) for v in earlier]).join(new.select(file_column).distinct(), file_column, "left_anti")
+    possible = possible_matches(new, key, before, slots).groupBy(key, file_column, "digest").agg(F.sum("rows").alias("rows"))
+    seen = spark.read.parquet(*[version_path(rows_path, v) for v in earlier]).select(key, file_column, "digest")
     old = possible_matches(seen, key, F.broadcast(id_bitmap(possible, key, LOOKUP_SLOTS)), LOOKUP_SLOTS)
+    old = old.join(new.select(file_column).distinct(), file_column, "left_anti")
     holders = old.select(key, file_column).distinct().groupBy(key).agg(F.count("*").alias("old_files"))
     same = old.select(key, "digest", F.lit(True).alias("same")).distinct()
     report = possible.join(holders, key).join(same, [key, "digest"], "left").groupBy(file_column, key).agg(

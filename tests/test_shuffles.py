@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhub.operators.keys import _once_and_again, newest_per_key
 from tillhub.operators.repeats import _seen_rows
+from tillhub.plans.landing import roundtrip_check
 from tillhub.sources import csv
 
 SCHEMA = "transaction_id string, note string, source_file string"
@@ -32,6 +33,13 @@ def test_no_csv_file_grows_with_the_table(spark, work_dir, monkeypatch):
     assert sorted(r["n"] for r in back.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()) == [5, 10, 10, 10]
 
 
+def test_round_trip_shuffles_digests_only(spark, work_dir):
+    rows = spark.createDataFrame([("1", None, "a"), ("1", None, "a"), ("2", "x,\"y\"\nz", "b")], SCHEMA)
+    report = roundtrip_check(spark, {"rows": rows}, work_dir)
+    assert "hashpartitioning(row" in _plan(report)
+    assert [tuple(r) for r in report.collect()] == [("rows", 3, 3, 0)]
+
+
 def test_seen_rows_are_stored_without_a_shuffle(spark):
     rows = spark.createDataFrame([("1", None, "a")], SCHEMA)
     assert "Exchange" not in _plan(_seen_rows(rows, "transaction_id", "source_file"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillhub.operators.keys import _once_and_again, newest_per_key
+from tillhub.operators.quality import check_not_null
 from tillhub.operators.repeats import _seen_rows
 from tillhub.plans.landing import roundtrip_check
 from tillhub.sources import csv
@@ -43,3 +44,10 @@ def test_round_trip_shuffles_digests_only(spark, work_dir):
 def test_seen_rows_are_stored_without_a_shuffle(spark):
     rows = spark.createDataFrame([("1", None, "a")], SCHEMA)
     assert "Exchange" not in _plan(_seen_rows(rows, "transaction_id", "source_file"))
+
+
+def test_not_null_check_keeps_no_values(spark):
+    rows = spark.createDataFrame([("1", None, "a"), ("2", None, "a")], SCHEMA)
+    report = check_not_null(rows, ["transaction_id", "note"])
+    assert "Expand" not in _plan(report)  # Spark expands rows to count distinct values
+    assert [tuple(r) for r in report.collect()] == [("not_null", "transaction_id", 2, 0, True), ("not_null", "note", 2, 2, False)]

@@ -78,8 +78,13 @@ def _report(figures: DataFrame, checks: Sequence[str]) -> DataFrame:
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: check_name, column_name, row_count, violations, passed."""
-    return _report(column_figures(df, columns), [NOT_NULL])
+    """Per column: check_name, column_name, row_count, violations, passed.
+
+    Only NULLs are counted, so no task holds values, however many there are.
+    """
+    one = df.agg(F.count(F.lit(1)).alias("row_count"), *[_null_count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(columns)])
+    entries = [F.struct(F.lit(c).alias("column_name"), "row_count", F.col(f"n{i}").alias("null_count")) for i, c in enumerate(columns)]
+    return _report(one.select(F.inline(F.array(*entries))), [NOT_NULL])
 
 
 def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillhub.operators.keys import _once_and_again, newest_per_key
 from tillhub.operators.quality import check_not_null
 from tillhub.operators.repeats import _seen_rows
+from tillhub.plans.customers import update_customer_table
 from tillhub.plans.landing import roundtrip_check
 from tillhub.sources import csv
 
@@ -51,3 +52,14 @@ def test_not_null_check_keeps_no_values(spark):
     report = check_not_null(rows, ["transaction_id", "note"])
     assert "Expand" not in _plan(report)  # Spark expands rows to count distinct values
     assert [tuple(r) for r in report.collect()] == [("not_null", "transaction_id", 2, 0, True), ("not_null", "note", 2, 2, False)]
+
+
+def test_customer_update_sends_digests_of_earlier_rows(spark, work_dir):
+    schema = "transaction_id string, customer_id string, age string, gender string, total_amount string, source_file string"
+    landed = spark.sql("SELECT explode(array('a', 'b')) AS file_name, timestamp'2024-01-01' AS landed_at")
+    update = lambda rows: update_customer_table(spark, spark.createDataFrame(rows, schema), landed, f"{work_dir}/sales", f"{work_dir}/customers")
+    update([("1", "c1", "30", None, "5", "a"), ("2", "c2", None, None, "5", "a"), ("3", "c3", "x", None, "5", "a")])
+    # the second sale is the same, and in the third a value moves to another column
+    now = update([("2", "c2", None, None, "5", "b"), ("3", "c3", None, "x", "5", "b"), ("4", "c4", None, None, None, "b")])
+    assert {r["transaction_id"]: r["change"] for r in now.collect()} == {"1": "same", "2": "same", "3": "changed", "4": "added"}
+    assert "struct(transaction_id" not in _plan(now)

@@ -38,3 +38,11 @@ def test_few_rows_and_close_times(spark):
     assert candidate_keys(spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "x int, y string")) == [["x", "y"]]
     assert candidate_keys(spark.createDataFrame([(1, None), (1, None)], "x int, y string")) == [["x"], ["y"]]
     assert candidate_keys(spark.createDataFrame([], "x int, y string")) == []
+
+
+def test_rows_are_compared_by_digests(spark):
+    rows = spark.createDataFrame([("1", "a", None), ("1", None, "a"), ("1", None, "a"), ("2", "a", None)], "x string, y string, z string")
+    pairs = candidates._agreeing_pairs(rows, rows.columns, [1, 3], 1)
+    sent = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert pairs.count() == 1 and sent and not any(f"{c}#" in line for line in sent for c in rows.columns)
+    assert candidate_keys(rows) == [["x", "y"], ["x", "z"]]
